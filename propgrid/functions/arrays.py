@@ -19,3 +19,10 @@ def thresholded_argmax(probs: Column, thresholds: list[float]) -> Column:
     none = F.array_max(masked) < 0
     code = F.when(none, argmax(probs)).otherwise(argmax(masked))
     return F.struct(code.alias("code"), none.alias("by_fallback"))
+
+
+def normalise(arr: Column, n: int) -> Column:
+    """Divide by the sum so the elements add up to 1; an all-zero array becomes uniform."""
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(total > 0, F.transform(arr, lambda x: x / total)).otherwise(
+        F.array_repeat(F.lit(1.0 / n), n))

@@ -41,7 +41,8 @@ def hash_rank(df: DataFrame, key: str, seed: int, by: list[str] | None = None, n
     bits = _bucket_bits(n_rows, rows_per_bucket)
     d = df.withColumn("_h", hash_key(key, seed)).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0))
     counts = d.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # The offsets table is bounded by strata x buckets; a constant partition key keeps it one group.
+    w = Window.partitionBy(*(by or [F.lit(0)])).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_b", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
     # strata x 2^bits rows at most: a proven bound, so the broadcast is safe.
     d = d.join(F.broadcast(offsets), by + ["_b"], "inner")

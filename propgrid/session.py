@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     b = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
     conf.update({"spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.ui.enabled": "false",
+                 "spark.driver.memory": "16g",
                  "spark.ui.showConsoleProgress": "false"})
     conf.update(extra or {})
     for k, v in conf.items():
