@@ -88,14 +88,15 @@ def prepare_polygons(layer: DataFrame, attrs: list[str], wkb_col: str = "geometr
                     F.array_max(xs).alias("_maxx"), F.array_max(ys).alias("_maxy"))
 
 
-def default_tile_size(polys: DataFrame) -> float:
-    """Median polygon extent: a polygon then spans a handful of tiles.
+def default_tile_size(polys: DataFrame, per_extent: float = 1.0) -> float:
+    """Median polygon extent divided by ``per_extent``: a polygon then spans a handful of
+    tiles (or, for large regions, enough tiles that most are wholly inside).
 
     One small aggregate over the polygon layer (not the points)."""
     row = polys.agg(F.percentile_approx(F.greatest(F.col("_maxx") - F.col("_minx"),
                                                    F.col("_maxy") - F.col("_miny")), 0.5, 1000)).first()
     size = row[0] if row and row[0] else 1.0
-    return float(size) if size > 0 else 1.0
+    return float(size) / per_extent if size > 0 else 1.0
 
 
 def tile_polygons(polys: DataFrame, attrs: list[str], tile: float) -> DataFrame:
@@ -132,10 +133,11 @@ class PolygonIndex:
     """
 
     def __init__(self, layer: DataFrame, attrs: list[str], wkb_col: str = "geometry",
-                 geom_col: str | None = None, tile: float | None = None, cache: bool = False):
+                 geom_col: str | None = None, tile: float | None = None, cache: bool = False,
+                 tiles_per_extent: float = 1.0):
         self.attrs = list(attrs)
         polys = prepare_polygons(layer, self.attrs, wkb_col, geom_col)
-        self.tile = float(tile) if tile else default_tile_size(polys)
+        self.tile = float(tile) if tile else default_tile_size(polys, tiles_per_extent)
         self.tiles = tile_polygons(polys, self.attrs, self.tile)
         if cache:
             # Bounded by the polygon layer; reused by every join against it.

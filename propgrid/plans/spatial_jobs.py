@@ -65,36 +65,39 @@ def enrich_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per first failing location check: null_coordinates, zero_point, outside_states,
-    territory, outside_tracts, else ok.  Each check is a semi/anti spatial join."""
+    territory, outside_tracts, else ok.
+
+    One pass: the state join and the tract semi-join read the same current
+    records (their shuffle is reused) and a single aggregate by property
+    combines the flags, so no subset is recomputed per check."""
     pts = _points(spark, data_dir)
     lat, lon = F.col("lat"), F.col("lon")
     missing = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
-    located = pts.where(~missing & ~((lat == 0) & (lon == 0)))
+    base = pts.withColumn("_kind", F.when(missing, "null_coordinates").when((lat == 0) & (lon == 0), "zero_point"))
     states = read_table(spark, data_dir, "state_shapes")
-    any_state = PolygonIndex(states, ["statefp"])
-    eligible = PolygonIndex(states.where(F.col("statefp").isin(ELIGIBLE_STATEFP)), ["statefp"])
+    # States are large: finer tiles leave most points in tiles wholly inside one state.
+    in_states = PolygonIndex(states, ["statefp"], tiles_per_extent=8).join(base, how="left").select(
+        "propid", "_kind", "statefp", F.lit(None).cast("boolean").alias("_tract"))
     tracts = PolygonIndex(read_table(spark, data_dir, "tracts_2010").dropDuplicates(["geoid10"]), ["geoid10"])
-    in_state = any_state.join(located, how="left_semi")
-    in_eligible = eligible.join(in_state, how="left_semi")
-    parts = [
-        pts.where(missing).select(F.lit("null_coordinates").alias("status")),
-        pts.where(~missing & (lat == 0) & (lon == 0)).select(F.lit("zero_point").alias("status")),
-        any_state.join(located, how="left_anti").select(F.lit("outside_states").alias("status")),
-        eligible.join(in_state, how="left_anti").select(F.lit("territory").alias("status")),
-        tracts.join(in_eligible, how="left_anti").select(F.lit("outside_tracts").alias("status")),
-        tracts.join(in_eligible, how="left_semi").select(F.lit("ok").alias("status")),
-    ]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return allp.groupBy("status").agg(F.count(F.lit(1)).cast("long").alias("n_props"))
+    in_tracts = tracts.join(base, how="left_semi").select(
+        "propid", "_kind", F.lit(None).cast("string").alias("statefp"), F.lit(True).alias("_tract"))
+    flags = in_states.unionByName(in_tracts).groupBy("propid").agg(
+        F.max("_kind").alias("kind"), F.count("statefp").alias("n_states"),
+        F.max(F.col("statefp").isin(ELIGIBLE_STATEFP)).alias("eligible"),
+        F.max("_tract").alias("in_tract"))
+    status = (F.when(F.col("kind").isNotNull(), F.col("kind"))
+              .when(F.col("n_states") == 0, "outside_states")
+              .when(~F.col("eligible"), "territory")
+              .when(F.col("in_tract").isNull(), "outside_tracts")
+              .otherwise("ok"))
+    return flags.groupBy(status.alias("status")).agg(F.count(F.lit(1)).cast("long").alias("n_props"))
 
 
 def state_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per eligible state: properties strictly inside, observed labels and their share."""
     states = eligible_state_shapes(spark, data_dir)
     pts = current_records(spark, data_dir).select("propid", "lon", "lat", "condition_cat")
-    inside = PolygonIndex(states, ["statefp"]).join(pts, how="inner", predicate="within")
+    inside = PolygonIndex(states, ["statefp"], tiles_per_extent=8).join(pts, how="inner", predicate="within")
     cov = label_coverage(inside, "statefp")
     out = states.select("statefp").join(cov, "statefp", "left").na.fill(0, ["n", "labelled"])
     return out.select("statefp", "n", "labelled",
