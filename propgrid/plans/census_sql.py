@@ -1,4 +1,4 @@
-"""Reference SQL of the census-layer jobs."""
+"""DuckDB SQL stating the result of the census-layer jobs."""
 
 from propgrid.presets import BLOCK_GROUP_MEASURES, ELIGIBLE_STATEFP
 

@@ -1,4 +1,4 @@
-"""Reference SQL of profiles, cleaning, recoding and label coding."""
+"""DuckDB SQL stating the result of profiles, cleaning, recoding and label coding."""
 
 from propgrid.presets import CATEGORY_RENAMES, NUMERIC_BOUNDS, PROFILE_CATEGORICAL, PROFILE_NUMERIC
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used by the tests.
+"""Shared parts of the DuckDB SQL that states what several jobs return.
 
 Each constant is named for what it computes and reads the input tables as
 views under their own names.

@@ -1,6 +1,6 @@
-"""Reference SQL of the record-level jobs."""
+"""DuckDB SQL stating the result of the record-level jobs."""
 
-from propgrid.sql import CURRENT_RECORDS, LEVELS
+from propgrid.plans.common_sql import CURRENT_RECORDS, LEVELS
 
 LATEST_PROPERTY_RECORDS = CURRENT_RECORDS
 

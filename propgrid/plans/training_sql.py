@@ -1,7 +1,7 @@
-"""Reference SQL of label populations, class weights and the feature manifest."""
+"""DuckDB SQL stating the result of label populations, class weights and the feature manifest."""
 
 from propgrid.presets import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from propgrid.sql import CONDITION_CODE, CURRENT_RECORDS, LEVELS
+from propgrid.plans.common_sql import CONDITION_CODE, CURRENT_RECORDS, LEVELS
 
 CLASS_WEIGHTS = f"""
 WITH cur AS ({CURRENT_RECORDS}),

@@ -1,4 +1,4 @@
-"""Reference SQL of the tuning-history jobs."""
+"""DuckDB SQL stating the result of the tuning-history jobs."""
 
 BEST_TRIAL = """
 SELECT number, value, params_iterations, params_depth, params_learning_rate, params_random_strength,
