@@ -105,10 +105,19 @@ def fill_categories(features: DataFrame) -> DataFrame:
     return features.withColumns({c: F.coalesce(F.col(c), F.lit("nan")) for c in CATEGORICAL_FEATURES})
 
 
-def feature_manifest(spark) -> DataFrame:
-    """position, variable, role of the 21 features in model order (a fixed schema description)."""
-    rows = ([(i + 1, c, "categorical") for i, c in enumerate(CATEGORICAL_FEATURES)]
-            + [(len(CATEGORICAL_FEATURES) + i + 1, c, "numeric") for i, c in enumerate(NUMERIC_FEATURES)])
+def feature_manifest(spark, features: DataFrame | None = None) -> DataFrame:
+    """position, variable, role of the features in model order.
+
+    With ``features`` (a model-feature frame) the roles are read from its schema
+    -- text columns are categorical, numbers numeric -- so the manifest always
+    describes the frame the model is trained on; no rows are read."""
+    order = CATEGORICAL_FEATURES + NUMERIC_FEATURES
+    if features is not None:
+        types = dict(features.dtypes)
+        roles = [(c, "categorical" if types[c] == "string" else "numeric") for c in order]
+    else:
+        roles = [(c, "categorical" if c in CATEGORICAL_FEATURES else "numeric") for c in order]
+    rows = [(i + 1, c, r) for i, (c, r) in enumerate(roles)]
     return spark.createDataFrame(rows, "position int, variable string, role string")
 
 

@@ -81,8 +81,8 @@ def training_table(flags: DataFrame) -> DataFrame:
 def prepare(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None) -> str:
     """The whole preparation stage: profiles, manifest, splits (partitioned by split) and report."""
     write_profiles(spark, data_dir, os.path.join(out_dir, "profiles"), run_date)
-    write_json_rows(feature_manifest(spark), os.path.join(out_dir, "feature_manifest"))
     flags = filtered_features(spark, data_dir).persist()
+    write_json_rows(feature_manifest(spark, flags), os.path.join(out_dir, "feature_manifest"))
     splits = os.path.join(out_dir, "splits")
     write_table(training_table(flags), splits, partition_by=["split"])
     report = attrition_counts(flags).first().asDict()
