@@ -166,7 +166,8 @@ def prefix_candidates(members: DataFrame, percent: int) -> DataFrame:
     """Every pair (a, b) from different components of ``members`` that can overlap enough, found without loss.
 
     With shingles ordered from rare to common, two sets that reach the threshold share one of the first
-    (1 - t) n + 1 shingles of the larger and the first n - 2 t n / (1 + t) + 1 of the smaller. ``members`` has node,
+    (1 - t) n + 1 shingles of the larger and the first n - 2 t n / (1 + t) + 1 of the smaller, and what follows the
+    first shared one is long enough. ``members`` has node,
     component and shingles. Texts of one template differ in rare shingles, so few pairs meet.
     """
     rows = stored(members.select("node", "component", "shingles").mapInArrow(
@@ -181,6 +182,8 @@ def prefix_candidates(members: DataFrame, percent: int) -> DataFrame:
     return (x.join(y, F.col("x.shingle") == F.col("y.shingle"))
             .where("x.component <> y.component and struct(y.size, y.node) < struct(x.size, x.node)")
             .where(F.col("y.size") * 100 >= F.col("x.size") * percent)
+            .where((1 + F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")))
+                   * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size")))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
