@@ -20,7 +20,7 @@ from propgrid.llm.ngram_trie import NgramTrie, expand
 from propgrid.llm.tables import stored, text_slices
 from propgrid.llm.words import code_words, mix
 
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 1_000_000
 END = np.uint64(1)
 CODEC = pa.Codec("zstd", 1)
 
@@ -67,6 +67,12 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Rows as Python values, one at a time: each may hold megabytes."""
+    for i in range(batch.num_rows):
+        yield tuple(c[i].as_py() for c in batch.columns)
+
+
 def _trained(doc_ids: list[int | None], lengths: np.ndarray, folds: int, held_out: int) -> np.ndarray:
     """Which words of a block count for the model."""
     return np.repeat(~in_fold(doc_ids, folds, held_out), lengths)
@@ -75,7 +81,7 @@ def _trained(doc_ids: list[int | None], lengths: np.ndarray, folds: int, held_ou
 def _ask_words(shards: int, folds: int, held_out: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, ids, lengths, codes, words in zip(*(c.to_pylist() for c in batch.columns)):
+            for block, ids, lengths, codes, words in _rows(batch):
                 words, codes = unpack(words, np.uint64), unpack(codes, np.int32)
                 trained = _trained(ids, unpack(lengths, np.int32), folds, held_out)
                 counts = np.bincount(codes[trained], minlength=len(words)).astype(np.int32)
@@ -130,7 +136,7 @@ PairReader = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 def _ask_pairs(shards: int, folds: int, held_out: int, tokens: int, least: int) -> PairReader:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, ids, lengths, codes, words, answers in zip(*(c.to_pylist() for c in batch.columns)):
+            for block, ids, lengths, codes, words, answers in _rows(batch):
                 lengths, codes, words = unpack(lengths, np.int32), unpack(codes, np.int32), unpack(words, np.uint64)
                 counts = _word_counts(words, shards, answers)
                 pairs = _Pairs(lengths, codes, words, counts, tokens, shards, least)
@@ -176,7 +182,7 @@ def _answer_pairs(group: pa.Table) -> pa.Table:
 def _score(shards: int, folds: int, held_out: int, tokens: int, known: int, least: int) -> PairReader:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, ids, lengths, codes, words, answers, found in zip(*(c.to_pylist() for c in batch.columns)):
+            for _, ids, lengths, codes, words, answers, found in _rows(batch):
                 lengths, codes, words = unpack(lengths, np.int32), unpack(codes, np.int32), unpack(words, np.uint64)
                 counts = _word_counts(words, shards, answers)
                 single = (counts + 1) / (tokens + known + 1)
