@@ -66,7 +66,8 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray
     """Posterior of the positive class for rows of 0/1 votes.
 
     Each voter has a firing rate per class. Voters whose errors correlate within the classes share their weight. A voter
-    that does not fire abstains; without any vote the negative class is nearly sure.
+    that does not fire abstains; without any vote the negative class is nearly sure. Voters should therefore fire on
+    few negative rows: one stray vote can already decide a row.
     """
     fired = votes.sum(axis=1)
     posterior = np.clip(fired / max(1.0, np.quantile(fired, 1 - prior / 2)), 0.01, 0.99)
