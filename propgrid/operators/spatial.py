@@ -28,15 +28,17 @@ from pyspark.sql import functions as F
 from propgrid.sources.wkb import decode_wkb
 
 
-def _closed(arr: Column) -> Column:
-    """Ring coordinates with the first point appended when the ring is not closed."""
-    return F.when(F.element_at(arr, 1) != F.element_at(arr, -1), F.concat(arr, F.slice(arr, 1, 1))).otherwise(arr)
+def _closed(ring: Column) -> tuple[Column, Column]:
+    """A ring's x and y, both with the first point appended when the last one differs from it."""
+    x, y = ring["x"], ring["y"]
+    is_open = (F.element_at(x, 1) != F.element_at(x, -1)) | (F.element_at(y, 1) != F.element_at(y, -1))
+    return tuple(F.when(is_open, F.concat(c, F.slice(c, 1, 1))).otherwise(c) for c in (x, y))
 
 
 def geometry_edges(geom: Column) -> Column:
     """All ring edges of a decoded geometry as ``array<struct<x1, y1, x2, y2>>``."""
     def ring_edges(r):
-        xs, ys = _closed(r["x"]), _closed(r["y"])
+        xs, ys = _closed(r)
         n = F.greatest(F.size(xs) - 1, F.lit(0))
         return F.zip_with(
             F.arrays_zip(F.slice(xs, 1, n).alias("a"), F.slice(ys, 1, n).alias("b")),

@@ -17,7 +17,7 @@ from propgrid.plans.features_jobs import features_frame
 from propgrid.plans.training import prepare, read_splits
 from propgrid.plans.tuning_jobs import best_of, progress
 from propgrid.presets import N_FOLDS, SPLIT_SEED
-from propgrid.session import scratch_path
+from propgrid.session import path_exists, scratch_path
 from propgrid.sources.sinks import write_csv, write_table
 from propgrid.sources.tables import read_table
 
@@ -30,9 +30,9 @@ def training_splits(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_splits(spark, path).persist()
 
 
-def stored_best_params(spark: SparkSession, data_dir: str, **caps) -> BoostParams:
+def stored_best_params(spark: SparkSession, data_dir: str) -> BoostParams:
     row = best_of(read_table(spark, data_dir, "tuning_trials")).first()
-    return BoostParams.from_trial(row.asDict(), **caps) if row else BoostParams(**caps)
+    return BoostParams.from_trial(row.asDict()) if row else BoostParams()
 
 
 def balanced_accuracy(model, df: DataFrame) -> float:
@@ -70,9 +70,10 @@ TRIAL_COLUMNS = ("number bigint, value double, datetime_start timestamp, datetim
 def tune(spark: SparkSession, train: DataFrame, history: DataFrame, history_out: str, n_trials: int = 1,
          seed: int = SPLIT_SEED, base: BoostParams = BoostParams()) -> DataFrame:
     """Seeded random search continuing a trial history; every trial is appended as it finishes,
-    so a restarted run resumes after the last stored trial number."""
-    hist = history.select(*[c.split()[0] for c in TRIAL_COLUMNS.split(", ")])
-    write_table(hist, history_out, mode="append")
+    so a restarted run resumes after the last stored trial number. ``history`` fills ``history_out``
+    only when that does not exist yet."""
+    if not path_exists(spark, history_out):
+        write_table(history.select(*[c.split()[0] for c in TRIAL_COLUMNS.split(", ")]), history_out)
     for _ in range(n_trials):
         done = spark.read.parquet(history_out)
         number = progress(done).select("next_number").first()

@@ -13,7 +13,7 @@ from propgrid.operators.records import (accepted_rows, duplicate_key_report, inv
                                         merge_latest, rejected_rows, validate_records)
 from propgrid.operators.scoring import label_coverage
 from propgrid.plans.common import current_records
-from propgrid.session import scratch_path
+from propgrid.session import path_exists, scratch_path
 from propgrid.sources.sinks import write_table
 from propgrid.sources.tables import PROPERTY_COLUMNS, read_properties
 
@@ -36,22 +36,27 @@ def ingest_property_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current(spark: SparkSession, target: str, updates: DataFrame, new_version: str) -> str:
     """Merge ``updates`` into the current-record table at ``target`` by propid, writing the
-    merged table to ``new_version`` (readers switch to it; the old version stays intact)."""
-    try:
-        base = spark.read.parquet(target)
-    except Exception:  # first run: no target yet
-        merged = latest_records(updates)
+    merged table to ``new_version`` (readers switch to it; the old version stays intact).
+    Without a target the updates are the first version; a target that cannot be read is an error."""
+    if path_exists(spark, target):
+        merged = merge_latest(spark.read.parquet(target), updates)
     else:
-        merged = merge_latest(base, updates)
+        merged = latest_records(updates)
     write_table(merged, new_version)
     return new_version
 
 
 def latest_property_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current record per property with ``n_versions``, merged into a fresh target table."""
+    """Current record per property with ``n_versions``: deliveries of the earlier half of the time covered
+    make the first version, and the later ones are merged into it by ``propid``."""
     root = scratch_path(spark, "current")
-    path = upsert_current(spark, os.path.join(root, "v0"), read_properties(spark, data_dir), os.path.join(root, "v1"))
-    return spark.read.parquet(path)
+    first, second = (os.path.join(root, v) for v in ("v1", "v2"))
+    records = read_properties(spark, data_dir)
+    seconds = F.unix_micros("load_ts")
+    middle = records.agg((F.min(seconds) / 2 + F.max(seconds) / 2).cast("long")).first()[0] or 0
+    early = F.coalesce(seconds <= middle, F.lit(True))
+    upsert_current(spark, os.path.join(root, "v0"), records.where(early), first)
+    return spark.read.parquet(upsert_current(spark, first, records.where(~early), second))
 
 
 def duplicate_propid_report(spark: SparkSession, data_dir: str) -> DataFrame:

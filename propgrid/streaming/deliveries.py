@@ -17,6 +17,15 @@ from propgrid.sources.tables import PROPERTY_SCHEMA
 LATEST_COLUMNS = ["propid", "lat", "lon", "county_fips", "taxamt", "condition_cat", "load_ts"]
 
 
+# Files that one micro-batch reads at most.
+FILES_PER_BATCH = 64
+
+
+def table_files(data_dir: str) -> str:
+    """A pattern for the property table, whether it is one file or a folder of part files."""
+    return os.path.join(data_dir, "property_records*.parquet")
+
+
 def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                     file_glob: str | None = None) -> DataFrame:
     """Property deliveries read as a stream with the declared schema from the folder ``source``
@@ -84,13 +93,13 @@ def read_hex_counts(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_latest_property_records(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_latest")
-    upsert_latest_stream(spark, data_dir, os.path.join(root, "target"), os.path.join(root, "checkpoint"),
-                         max_files_per_trigger=1, file_glob="property_records*.parquet")
+    upsert_latest_stream(spark, table_files(data_dir), os.path.join(root, "target"), os.path.join(root, "checkpoint"),
+                         max_files_per_trigger=FILES_PER_BATCH)
     return read_latest(spark, os.path.join(root, "target"))
 
 
 def stream_hex_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_hex")
-    hex_counts_stream(spark, data_dir, os.path.join(root, "target"), os.path.join(root, "checkpoint"),
-                      max_files_per_trigger=1, file_glob="property_records*.parquet")
+    hex_counts_stream(spark, table_files(data_dir), os.path.join(root, "target"), os.path.join(root, "checkpoint"),
+                      max_files_per_trigger=FILES_PER_BATCH)
     return read_hex_counts(spark, os.path.join(root, "target"))

@@ -1,9 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from propgrid.operators.records import (accepted_rows, duplicate_key_report, invalid_labels, latest_records,
                                         merge_latest, rejected_rows, validate_records)
+from propgrid.plans.records import upsert_current
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 6, 1)
@@ -66,3 +68,16 @@ def test_duplicate_report_and_invalid_labels(spark):
     assert rep[2].first_load == T0 and rep[2].last_load == T1
     bad = {r.value: (r.n_rows, r.n_props) for r in invalid_labels(df).collect()}
     assert bad == {"good": (1, 1), " Fair": (1, 1)}
+
+
+def test_upsert_merges_versions_and_refuses_a_damaged_target(spark, tmp_path):
+    v0, v1, v2 = (str(tmp_path / v) for v in ("v0", "v1", "v2"))
+    upsert_current(spark, v0, rows(spark, [(1, 30.0, -90.0, 1.0, "Good", T0), (2, 30.0, -90.0, 1.0, "Good", T0)]), v1)
+    upsert_current(spark, v1, rows(spark, [(1, 30.0, -90.0, 2.0, "Poor", T1), (3, 30.0, -90.0, 1.0, "Fair", T1)]), v2)
+    merged = {r.propid: (r.condition_cat, r.n_versions) for r in spark.read.parquet(v2).collect()}
+    assert merged == {1: ("Poor", 2), 2: ("Good", 1), 3: ("Fair", 1)}
+    damaged = tmp_path / "damaged"
+    damaged.mkdir()
+    (damaged / "part-0.parquet").write_bytes(b"damaged on purpose")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        upsert_current(spark, str(damaged), rows(spark, [(1, 30.0, -90.0, 1.0, "Good", T0)]), str(tmp_path / "v3"))

@@ -51,6 +51,13 @@ def test_boundaries_holes_and_missing(spark):
     assert one[1] == "A" and one[5] is None
 
 
+def test_ring_that_is_not_closed(spark):
+    ring = wkb_polygon(square(0, 0, 1, 1)[:-1])  # the last point shares its x with the first
+    shapes = spark.createDataFrame([("A", ring)], "zid string, geometry binary")
+    inside = spark.createDataFrame([(1, 0.5, 0.5), (2, 1.5, 0.5)], "pid long, lon double, lat double")
+    assert pairs(PolygonIndex(shapes, ["zid"], tile=0.7).join(inside, how="inner")) == [(1, "A")]
+
+
 def test_tile_size_does_not_change_matches(spark):
     base = pairs(PolygonIndex(layer(spark), ["zid"], tile=0.3).join(points(spark)))
     for t in (0.25, 1.0, 5.0, None):

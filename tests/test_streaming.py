@@ -4,7 +4,8 @@ import os
 from propgrid.operators.hexgrid import points_to_cells
 from propgrid.operators.records import latest_records
 from propgrid.sources.tables import PROPERTY_SCHEMA
-from propgrid.streaming.deliveries import LATEST_COLUMNS, hex_counts_stream, read_hex_counts, read_latest, upsert_latest_stream
+from propgrid.streaming.deliveries import (LATEST_COLUMNS, hex_counts_stream, read_hex_counts, read_latest,
+                                           stream_hex_cell_counts, stream_latest_property_records, upsert_latest_stream)
 
 
 def deliveries(spark, start, n, version_day):
@@ -41,3 +42,16 @@ def test_restart_gives_same_table_as_batch(spark, tmp_path):
         {"*": "count", "propid": "approx_count_distinct"}).withColumnRenamed("count(1)", "n")
         .withColumnRenamed("approx_count_distinct(propid)", "p").collect()}
     assert counts == want_counts
+
+
+def test_streams_read_a_file_and_a_folder_of_parts(spark, tmp_path):
+    rows = deliveries(spark, 0, 60, 0)
+    folder, single = tmp_path / "folder", tmp_path / "single"
+    rows.repartition(4).write.parquet(str(folder / "property_records.parquet"))
+    single.mkdir()
+    rows.coalesce(1).write.parquet(str(tmp_path / "one"))
+    next((tmp_path / "one").glob("part-*.parquet")).rename(single / "property_records.parquet")
+    want = sorted(latest_records(rows.select(*LATEST_COLUMNS), count_col=None).collect())
+    for source in (folder, single):
+        assert sorted(stream_latest_property_records(spark, str(source)).collect()) == want
+        assert sum(r.n_rows for r in stream_hex_cell_counts(spark, str(source)).collect()) == 60
