@@ -113,7 +113,7 @@ class SpanModel:
         return bool(self.weight[indicators].sum() + self.bias > 0)
 
 
-def fit_spans(docs: DataFrame, rows: int = 20_000, share: float = 0.5) -> SpanModel:
+def fit_spans(docs: DataFrame, rows: int = 20_000, share: float = 0.7) -> SpanModel:
     """Fit on the candidates of at most ``rows`` documents, chosen by a hash of their ids.
 
     ``share`` is the expected share of credentials among candidates. Without any candidate nothing is accepted. The

@@ -77,7 +77,7 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray
         on, off = rates[0] / (posterior.sum() + 1), rates[1] / ((1 - posterior).sum() + 1)
         expected = posterior[:, None] * on + (1 - posterior)[:, None] * off
         rest = votes - expected
-        spread = np.sqrt((rest ** 2).mean(0)) + 1e-6
+        spread = np.maximum(np.sqrt((rest ** 2).mean(0)), 1e-3)
         correlation = np.abs(rest.T @ rest / len(votes)) / np.outer(spread, spread)
         np.fill_diagonal(correlation, 0)
         weight = 1 / (1 + np.where(correlation > 0.1, correlation, 0).sum(0))
