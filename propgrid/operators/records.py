@@ -21,15 +21,22 @@ VERSION_ORDER = ["load_ts", "taxamt", "condition_cat"]
 
 
 def latest_records(df: DataFrame, key: str = "propid", order: list[str] = VERSION_ORDER,
-                   count_col: str | None = "n_versions", weight_col: str | None = None) -> DataFrame:
+                   count_col: str | None = "n_versions", weight_col: str | None = None,
+                   columns: list[str] | None = None) -> DataFrame:
     """One row per key: the row that is greatest by ``order`` (remaining columns break full ties).
 
+    ``columns`` names the value columns to return. Columns ranked after the last of them are then never read: the
+    greatest row, cut short, is the greatest of the rows cut short.
+
     ``count_col`` counts the input rows per key; when the input already carries
     per-row counts (a previous merge result), ``weight_col`` names them and
     they are summed, so merging in several batches gives the same counts.
     """
     value_cols = [c for c in df.columns if c not in (key, weight_col)]
     ranked = order + [c for c in value_cols if c not in order]
+    if columns is not None:
+        ranked = ranked[:1 + max((ranked.index(c) for c in columns if c != key), default=0)]
+        value_cols = [c for c in columns if c != key]
     # The whole row, led by the ordering columns, is the sort key: the pick is
     # independent of input order and the buffer holds one row per key.
     aggs = [F.max(F.struct(*[F.col(c) for c in ranked])).alias("_row")]

@@ -11,10 +11,9 @@ from propgrid.presets import ELIGIBLE_STATEFP
 from propgrid.sources.tables import read_properties, read_table
 
 
-def current_records(spark: SparkSession, data_dir: str, with_versions: bool = False) -> DataFrame:
-    """One current record per property (the upsert every later job reads)."""
-    cur = latest_records(read_properties(spark, data_dir))
-    return cur if with_versions else cur.drop("n_versions")
+def current_records(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One current record per property: ``propid`` with all columns, or with those named."""
+    return latest_records(read_properties(spark, data_dir), count_col=None, columns=columns)
 
 
 def census_layers(spark: SparkSession, data_dir: str) -> Layers:

@@ -18,7 +18,7 @@ from propgrid.sources.tables import read_table
 
 
 def _points(spark, data_dir):
-    return current_records(spark, data_dir).select("propid", "lon", "lat")
+    return current_records(spark, data_dir, ["lon", "lat"])
 
 
 def points_in_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def location_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per eligible state: properties strictly inside, observed labels and their share."""
     states = eligible_state_shapes(spark, data_dir)
-    pts = current_records(spark, data_dir).select("propid", "lon", "lat", "condition_cat")
+    pts = current_records(spark, data_dir, ["lon", "lat", "condition_cat"])
     inside = PolygonIndex(states, ["statefp"], tiles_per_extent=8).join(pts, how="inner", predicate="within")
     cov = label_coverage(inside, "statefp")
     out = states.select("statefp").join(cov, "statefp", "left").na.fill(0, ["n", "labelled"])

@@ -81,3 +81,13 @@ def test_upsert_merges_versions_and_refuses_a_damaged_target(spark, tmp_path):
     (damaged / "part-0.parquet").write_bytes(b"damaged on purpose")
     with pytest.raises(Exception, match="(?i)parquet"):
         upsert_current(spark, str(damaged), rows(spark, [(1, 30.0, -90.0, 1.0, "Good", T0)]), str(tmp_path / "v3"))
+
+
+def test_chosen_columns_come_from_the_same_current_row(spark):
+    rows = [(1, 5, 1.0, "Good", 7.0, "x"), (1, 5, 1.0, "Good", 8.0, "a"), (1, 4, 9.0, "Poor", 9.0, "z"), (2, 1, None, None, None, "q")]
+    df = spark.createDataFrame(rows, "propid long, load_ts int, taxamt double, condition_cat string, lat double, note string")
+    whole = latest_records(df, count_col=None)
+    for columns in (["lat"], ["condition_cat"], ["note", "lat"], []):
+        few = latest_records(df, count_col=None, columns=columns)
+        assert few.columns == ["propid", *columns]
+        assert sorted(few.collect(), key=str) == sorted(whole.select("propid", *columns).collect(), key=str)
