@@ -47,7 +47,7 @@ def cross_validate(train: DataFrame, params: BoostParams, k: int = N_FOLDS, seed
     tr_scores, va_scores = [], []
     for f in range(k):
         fit_rows, held = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
-        model = fit_model(fit_rows, params, SPEC)
+        model = fit_model(fit_rows, params, SPEC, validation=held)
         tr_scores.append(balanced_accuracy(model, fit_rows))
         va_scores.append(balanced_accuracy(model, held))
     folds.unpersist()
@@ -119,9 +119,10 @@ def fit_condition_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate(spark: SparkSession, model_path: str, train: DataFrame, out_dir: str, model=None,
-              return_curves: bool = False):
+              return_curves: bool = False, test: DataFrame | None = None):
     """Per-class isotonic curves on the model's training probabilities, F1-best thresholds on the
-    calibrated ones, and classification reports before and after calibration."""
+    calibrated ones, and classification reports before and after calibration.  With ``test`` rows,
+    a further report has their classes after calibration and thresholds."""
     model, spec = (model, SPEC) if model is not None else load_model(model_path, spark)
     scored = predict_proba(model, train, spec, keep=["propid", "condition_code"]).withColumnRenamed(
         "condition_code", "true_code").persist()
@@ -141,14 +142,22 @@ def calibrate(spark: SparkSession, model_path: str, train: DataFrame, out_dir: s
     scored.unpersist()
     pooled.unpersist()
     result = spark.read.parquet(os.path.join(out_dir, "thresholds"))
+    if test is not None:
+        # A class that training rows never show is stored with threshold 0 and must not win by it.
+        limits = [r["threshold"] or float("inf") for r in result.orderBy("class_code").collect()]
+        held = cal.apply_calibration(predict_proba(model, test, spec, keep=["propid", "condition_code"])
+                                     .drop("predicted_code"), curves)
+        write_csv(classification_report(cal.apply_thresholds(held, limits), "condition_code", "predicted_code"),
+                  os.path.join(out_dir, "reports"), name="report_test_thresholds")
     return (result, curves) if return_curves else result
 
 
 def calibrate_condition_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "calibrate")
     model_path, _ = fit_and_report(spark, data_dir, out)
-    train = read_splits(spark, os.path.join(out, "prepare", "splits")).where(F.col("split") == "train")
-    return calibrate(spark, model_path, train, out)
+    splits = read_splits(spark, os.path.join(out, "prepare", "splits"))
+    return calibrate(spark, model_path, splits.where(F.col("split") == "train"), out,
+                     test=splits.where(F.col("split") == "test"))
 
 
 def predict_condition_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
