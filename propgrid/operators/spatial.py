@@ -22,12 +22,17 @@ with skewed point tiles split by the adaptive skew-join rule.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgrid.sources.wkb import decode_wkb
 
 
+EARTH_RADIUS = 6378137.0  # metres, as web mercator defines it
+
+
 def _closed(ring: Column) -> tuple[Column, Column]:
     """A ring's x and y, both with the first point appended when the last one differs from it."""
     x, y = ring["x"], ring["y"]
@@ -127,17 +132,29 @@ def tile_polygons(polys: DataFrame, attrs: list[str], tile: float) -> DataFrame:
                        F.when(F.col("_touch"), F.col("_band")).alias("_band"))
 
 
+def to_layer_crs(lon: Column, lat: Column, crs: str) -> tuple[Column, Column]:
+    """Longitude and latitude in degrees as coordinates of a layer in EPSG:4326 or EPSG:3857 (web mercator)."""
+    if crs == "EPSG:4326":
+        return lon, lat
+    if crs == "EPSG:3857":
+        inside = F.when(F.abs(lat) < 90, lat)
+        return (F.radians(lon) * EARTH_RADIUS,
+                F.log(F.tan(F.lit(math.pi / 4) + F.radians(inside) / 2)) * EARTH_RADIUS)
+    raise ValueError(f"unsupported layer coordinates: {crs}")
+
+
 class PolygonIndex:
     """A tiled polygon layer ready to be joined with points.
 
     ``layer`` has WKB in ``wkb_col`` (or an already decoded struct in
     ``geom_col``); ``attrs`` are the attribute columns carried into matches.
+    Points in degrees are projected to ``crs``, the coordinates of the layer.
     """
 
     def __init__(self, layer: DataFrame, attrs: list[str], wkb_col: str = "geometry",
                  geom_col: str | None = None, tile: float | None = None, cache: bool = False,
-                 tiles_per_extent: float = 1.0):
-        self.attrs = list(attrs)
+                 tiles_per_extent: float = 1.0, crs: str = "EPSG:4326"):
+        self.attrs, self.crs = list(attrs), crs
         polys = prepare_polygons(layer, self.attrs, wkb_col, geom_col)
         self.tile = float(tile) if tile else default_tile_size(polys, tiles_per_extent)
         self.tiles = tile_polygons(polys, self.attrs, self.tile)
@@ -153,8 +170,7 @@ class PolygonIndex:
         every touching polygon under ``intersects`` and none under ``within``.
         """
         t = F.lit(self.tile)
-        px = F.when(~F.isnan(F.col(x)), F.col(x))
-        py = F.when(~F.isnan(F.col(y)), F.col(y))
+        px, py = to_layer_crs(*[F.when(~F.isnan(F.col(c)), F.col(c)) for c in (x, y)], self.crs)
         pts = points.withColumns({"_px": px, "_py": py}).withColumns(
             {"_pix": F.floor(F.col("_px") / t), "_piy": F.floor(F.col("_py") / t)})
         # Fresh names on the polygon side, so points derived from the same

@@ -91,3 +91,11 @@ def test_matches_brute_force_on_tracts(spark, sf_small):
         for pid in P.pid[(inside | on) & ~np.isnan(px) & ~np.isnan(py)]:
             want.add((pid, g))
     assert got == want
+
+
+def test_points_in_degrees_match_a_layer_in_web_mercator(spark):
+    # One degree of longitude is 111,319.49 m; latitudes 0 and 40 lie at 0 and 4,865,942.28 m.
+    zones = spark.createDataFrame([("M", wkb_polygon(square(0, 0, 111319.49, 4865942.28)))], "zid string, geometry binary")
+    rows = [(1, 0.5, 39.999), (2, 0.5, 40.001), (3, 1.001, 20.0), (4, 0.999, 0.001), (5, None, 1.0), (6, 0.5, 90.0)]
+    located = spark.createDataFrame(rows, "pid long, lon double, lat double")
+    assert pairs(PolygonIndex(zones, ["zid"], crs="EPSG:3857").join(located, how="inner")) == [(1, "M"), (4, "M")]
