@@ -72,7 +72,11 @@ def decode_layers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
 
 def decode_polygon_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_layers(spark, data_dir, scratch_path(spark, "layers"))
+    """The report of every feature; invalid ones are also stored as a table of their own."""
+    out = scratch_path(spark, "layers")
+    report = spark.read.parquet(write_table(decode_layers(spark, data_dir, out), os.path.join(out, "report")))
+    write_table(invalid_features(report), os.path.join(out, "invalid_features"))
+    return report
 
 
 def invalid_features(report: DataFrame) -> DataFrame:

@@ -64,7 +64,11 @@ def duplicate_propid_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_condition_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invalid_labels(read_properties(spark, data_dir))
+    """Counts of each invalid label; the rows themselves are stored apart from those to score."""
+    records, out = read_properties(spark, data_dir), scratch_path(spark, "labels")
+    to_score, held_back = quarantine_invalid_labels(records)
+    write_table(to_score, os.path.join(out, "to_score"))
+    return invalid_labels(spark.read.parquet(write_table(held_back, os.path.join(out, "quarantine"))))
 
 
 def quarantine_invalid_labels(df: DataFrame, label: str = "condition_cat") -> tuple[DataFrame, DataFrame]:
@@ -74,7 +78,7 @@ def quarantine_invalid_labels(df: DataFrame, label: str = "condition_cat") -> tu
 
 
 def county_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_coverage(current_records(spark, data_dir), "county_fips")
+    return label_coverage(current_records(spark, data_dir, ["county_fips", "condition_cat"]), "county_fips")
 
 
 def approx_distinct_props_by_county(spark: SparkSession, data_dir: str) -> DataFrame:

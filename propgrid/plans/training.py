@@ -17,14 +17,14 @@ from propgrid.plans.profiling import write_profiles
 from propgrid.presets import (CATEGORICAL_FEATURES, N_FOLDS, NULL_BUDGET, NUMERIC_FEATURES, SAMPLE_FRACTION,
                               SPLIT_SEED, TEST_FRACTION)
 from propgrid.session import scratch_path
-from propgrid.sources.sinks import to_report_lines, write_json_rows, write_table, write_text_report
+from propgrid.sources.sinks import to_report_lines, write_csv, write_json_rows, write_table, write_text_report
 
 FEATURES = CATEGORICAL_FEATURES + NUMERIC_FEATURES
 
 
 def labelled_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """propid and condition_code of current records with an observed label."""
-    cur = current_records(spark, data_dir).where(is_observed("condition_cat"))
+    cur = current_records(spark, data_dir, ["condition_cat"]).where(is_observed("condition_cat"))
     return cur.select("propid", encode_label("condition_cat").alias("condition_code"))
 
 
@@ -65,8 +65,16 @@ def attrition_counts(flags: DataFrame) -> DataFrame:
                     F.lit(NULL_BUDGET).alias("null_budget"), (m - test).alias("train_rows"), test.alias("test_rows"))
 
 
+def write_attrition(spark: SparkSession, flags: DataFrame, out_dir: str) -> DataFrame:
+    """Store the one-row report as text beside the splits and return it."""
+    report = attrition_counts(flags)
+    row = report.first()
+    write_text_report(spark, to_report_lines(row.asDict()), os.path.join(out_dir, "attrition_report"))
+    return spark.createDataFrame([row], report.schema)
+
+
 def attrition_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attrition_counts(filtered_features(spark, data_dir))
+    return write_attrition(spark, filtered_features(spark, data_dir), scratch_path(spark, "attrition"))
 
 
 def training_table(flags: DataFrame) -> DataFrame:
@@ -79,14 +87,14 @@ def training_table(flags: DataFrame) -> DataFrame:
 
 
 def prepare(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None) -> str:
-    """The whole preparation stage: profiles, manifest, splits (partitioned by split) and report."""
+    """The whole preparation stage: profiles, manifest, splits (partitioned by split), report and a CSV export."""
     write_profiles(spark, data_dir, os.path.join(out_dir, "profiles"), run_date)
     flags = filtered_features(spark, data_dir).persist()
     write_json_rows(feature_manifest(spark, flags), os.path.join(out_dir, "feature_manifest"))
     splits = os.path.join(out_dir, "splits")
     write_table(training_table(flags), splits, partition_by=["split"])
-    report = attrition_counts(flags).first().asDict()
-    write_text_report(spark, to_report_lines(report), os.path.join(out_dir, "attrition_report"))
+    write_attrition(spark, flags, out_dir)
+    write_csv(flags.drop("complete", "kept"), os.path.join(out_dir, "export"), run_date, "labelled_properties")
     flags.unpersist()
     return splits
 
