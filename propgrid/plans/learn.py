@@ -13,8 +13,9 @@ from propgrid.operators import calibration as cal
 from propgrid.operators.metrics import accuracy_metrics, classification_report
 from propgrid.operators.model import BoostParams, FeatureSpec, fit_model, load_model, predict_proba, sample_params, save_model
 from propgrid.operators.sampling import stratified_folds
+from propgrid.plans.common import current_records
 from propgrid.plans.features_jobs import features_frame
-from propgrid.plans.training import prepare, read_splits
+from propgrid.plans.training import compact_training_table, prepare, read_splits
 from propgrid.plans.tuning_jobs import best_of, progress
 from propgrid.presets import N_FOLDS, SPLIT_SEED
 from propgrid.session import path_exists, scratch_path
@@ -118,11 +119,21 @@ def fit_condition_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_report(spark, data_dir, scratch_path(spark, "fit"))[1]
 
 
+def test_report(scored: DataFrame, curves, thresholds: DataFrame) -> DataFrame:
+    """Classification report of scored rows: the raw model's classes, then those after calibration and thresholds."""
+    # A class that training rows never show is stored with threshold 0 and must not win by it.
+    limits = [r["threshold"] or float("inf") for r in thresholds.orderBy("class_code").collect()]
+    final = cal.apply_thresholds(cal.apply_calibration(scored.drop("predicted_code"), curves), limits)
+    raw, last = (classification_report(rows, "condition_code", "predicted_code").select(F.lit(stage).alias("stage"), "*")
+                 for stage, rows in (("raw", scored), ("thresholds", final)))
+    return raw.unionByName(last)
+
+
 def calibrate(spark: SparkSession, model_path: str, train: DataFrame, out_dir: str, model=None,
               return_curves: bool = False, test: DataFrame | None = None):
     """Per-class isotonic curves on the model's training probabilities, F1-best thresholds on the
     calibrated ones, and classification reports before and after calibration.  With ``test`` rows,
-    a further report has their classes after calibration and thresholds."""
+    a further report has their classes, raw and after calibration and thresholds."""
     model, spec = (model, SPEC) if model is not None else load_model(model_path, spark)
     scored = predict_proba(model, train, spec, keep=["propid", "condition_code"]).withColumnRenamed(
         "condition_code", "true_code").persist()
@@ -143,12 +154,8 @@ def calibrate(spark: SparkSession, model_path: str, train: DataFrame, out_dir: s
     pooled.unpersist()
     result = spark.read.parquet(os.path.join(out_dir, "thresholds"))
     if test is not None:
-        # A class that training rows never show is stored with threshold 0 and must not win by it.
-        limits = [r["threshold"] or float("inf") for r in result.orderBy("class_code").collect()]
-        held = cal.apply_calibration(predict_proba(model, test, spec, keep=["propid", "condition_code"])
-                                     .drop("predicted_code"), curves)
-        write_csv(classification_report(cal.apply_thresholds(held, limits), "condition_code", "predicted_code"),
-                  os.path.join(out_dir, "reports"), name="report_test_thresholds")
+        write_csv(test_report(predict_proba(model, test, spec, keep=["condition_code"]), curves, result),
+                  os.path.join(out_dir, "reports"), name="report_test")
     return (result, curves) if return_curves else result
 
 
@@ -165,3 +172,49 @@ def predict_condition_probabilities(spark: SparkSession, data_dir: str) -> DataF
     model_path, _ = fit_and_report(spark, data_dir, out)
     model, spec = load_model(model_path, spark)
     return predict_proba(model, features_frame(spark, data_dir), spec, keep=["propid"])
+
+
+def evaluate_calibrated_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on the test split of a model, calibrator and thresholds that only saw the training split."""
+    out = scratch_path(spark, "evaluate")
+    model_path, _, model = fit_and_report(spark, data_dir, out, return_model=True)
+    splits = read_splits(spark, os.path.join(out, "prepare", "splits"))
+    thresholds, curves = calibrate(spark, model_path, splits.where(F.col("split") == "train"), out, model=model,
+                                   return_curves=True)
+    scored = predict_proba(model, splits.where(F.col("split") == "test"), SPEC, keep=["propid", "condition_code"])
+    return test_report(spark.read.parquet(write_table(scored, os.path.join(out, "scored"))), curves, thresholds)
+
+
+def group_folds(rows: DataFrame, group: str, k: int = N_FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
+    """Adds ``fold`` so that no group is split and the folds' numbers of groups differ by at most one."""
+    groups = rows.select(group).distinct().select(group, F.xxhash64(group).alias("_key"), F.lit(0).alias("_all"))
+    return rows.join(stratified_folds(groups, "_key", "_all", k, seed).drop("_key", "_all"), group)
+
+
+def validate_groups(rows: DataFrame, group: str, params: BoostParams, k: int = N_FOLDS) -> DataFrame:
+    """Cross-validation on whole groups: fold, n_groups, n_rows, accuracy and balanced accuracy of unseen groups.
+
+    A fold without rows, or with all of them, cannot be predicted and has NULL measures.
+    """
+    spark = rows.sparkSession
+    folds = spark.read.parquet(write_table(group_folds(rows, group, k), scratch_path(spark, "group-folds")))
+    sizes = {r["fold"]: r for r in folds.groupBy("fold").agg(
+        F.countDistinct(group).alias("n_groups"), F.count(F.lit(1)).alias("n_rows")).collect()}
+    result = []
+    for fold in range(k):
+        size, measures = sizes.get(fold), (None, None)
+        if size and len(sizes) > 1:
+            model = fit_model(folds.where(F.col("fold") != fold), params, SPEC)
+            scored = predict_proba(model, folds.where(F.col("fold") == fold), SPEC, keep=["condition_code"])
+            found = accuracy_metrics(scored, "condition_code", "predicted_code").first()
+            measures = (found["accuracy"], found["balanced_accuracy"])
+        result.append((fold, *(size[1:] if size else (0, 0)), *measures))
+    return spark.createDataFrame(result, "fold int, n_groups long, n_rows long, accuracy double, balanced_accuracy double")
+
+
+def validate_on_unseen_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model rates properties of counties that it never saw."""
+    counties = current_records(spark, data_dir, ["county_fips"]).where(F.col("county_fips").isNotNull())
+    rows = compact_training_table(spark, data_dir).join(counties, "propid")
+    found = validate_groups(rows, "county_fips", stored_best_params(spark, data_dir))
+    return found.withColumnRenamed("n_groups", "n_counties")

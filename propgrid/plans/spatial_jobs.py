@@ -93,12 +93,20 @@ def location_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.groupBy(status.alias("status")).agg(F.count(F.lit(1)).cast("long").alias("n_props"))
 
 
+def zone_label_coverage(points: DataFrame, zones: DataFrame, key: str, tiles_per_extent: float = 1.0) -> DataFrame:
+    """Per zone: properties strictly inside, observed labels and their share; empty zones have 0, 0 and NULL."""
+    inside = PolygonIndex(zones, [key], tiles_per_extent=tiles_per_extent).join(points, how="inner", predicate="within")
+    out = zones.select(key).join(label_coverage(inside, key), key, "left")
+    return out.na.fill(0, ["n", "labelled"]).select(key, "n", "labelled", "labelled_pct")
+
+
 def state_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per eligible state: properties strictly inside, observed labels and their share."""
-    states = eligible_state_shapes(spark, data_dir)
-    pts = current_records(spark, data_dir, ["lon", "lat", "condition_cat"])
-    inside = PolygonIndex(states, ["statefp"], tiles_per_extent=8).join(pts, how="inner", predicate="within")
-    cov = label_coverage(inside, "statefp")
-    out = states.select("statefp").join(cov, "statefp", "left").na.fill(0, ["n", "labelled"])
-    return out.select("statefp", "n", "labelled",
-                      F.when(F.col("n") > 0, F.col("labelled") / F.col("n") * 100).alias("labelled_pct"))
+    """Label coverage of the eligible states. States are large: finer tiles leave most points in wholly inside ones."""
+    points = current_records(spark, data_dir, ["lon", "lat", "condition_cat"])
+    return zone_label_coverage(points, eligible_state_shapes(spark, data_dir), "statefp", tiles_per_extent=8)
+
+
+def zcta_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label coverage of the ZIP code tabulation areas."""
+    points = current_records(spark, data_dir, ["lon", "lat", "condition_cat"])
+    return zone_label_coverage(points, read_table(spark, data_dir, "zcta_shapes"), "zcta5")

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgrid.functions.labels import encode_label, is_observed
-from propgrid.operators.features import feature_manifest, fill_categories, training_filters
+from propgrid.operators.features import clean_numeric, feature_manifest, fill_categories, training_filters
 from propgrid.operators.sampling import class_weights, sample_exact, stratified_folds, stratified_split
 from propgrid.plans.common import current_records
 from propgrid.plans.features_jobs import features_frame
 from propgrid.plans.profiling import write_profiles
-from propgrid.presets import (CATEGORICAL_FEATURES, N_FOLDS, NULL_BUDGET, NUMERIC_FEATURES, SAMPLE_FRACTION,
-                              SPLIT_SEED, TEST_FRACTION)
+from propgrid.plans.spatial_jobs import enriched_properties
+from propgrid.presets import (CATEGORICAL_FEATURES, LABEL, N_FOLDS, NULL_BUDGET, NUMERIC_FEATURES, PROFILE_CATEGORICAL,
+                              SAMPLE_FRACTION, SPLIT_SEED, TEST_FRACTION)
 from propgrid.session import scratch_path
-from propgrid.sources.sinks import to_report_lines, write_csv, write_json_rows, write_table, write_text_report
+from propgrid.sources.sinks import read_csv, to_report_lines, write_csv, write_json_rows, write_table, write_text_report
 
 FEATURES = CATEGORICAL_FEATURES + NUMERIC_FEATURES
 
@@ -99,6 +100,28 @@ def prepare(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date
     return splits
 
 
+def compact(features: DataFrame) -> DataFrame:
+    """Every number as the nearest 32-bit float; keys, codes and categories unchanged."""
+    return features.withColumns({c: F.col(c).cast("float") for c in NUMERIC_FEATURES})
+
+
+def compact_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All labelled rows that pass the training filters, stored with 32-bit numbers."""
+    kept = fill_categories(filtered_features(spark, data_dir).where("kept")).select("propid", "condition_code", *FEATURES)
+    return spark.read.parquet(write_table(compact(kept), scratch_path(spark, "compact-training")))
+
+
+EXPORT_COLUMNS = ["propid", "ruca2010", LABEL, *[c for c in PROFILE_CATEGORICAL if c != LABEL], *NUMERIC_FEATURES]
+
+
+def export_labelled_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every property with any condition label and its model variables as delivered, exported as CSV and read back."""
+    labelled = current_records(spark, data_dir).where(F.col("condition_cat").isNotNull())
+    rows = clean_numeric(labelled).join(enriched_properties(spark, data_dir), "propid", "left").select(*EXPORT_COLUMNS)
+    path = write_csv(rows, scratch_path(spark, "export"), name="labelled_properties")
+    return read_csv(spark, path, rows.schema)
+
+
 def read_splits(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select("propid", "condition_code", "split", *FEATURES)
