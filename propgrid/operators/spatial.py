@@ -113,14 +113,15 @@ def tile_polygons(polys: DataFrame, attrs: list[str], tile: float) -> DataFrame:
     point of it matches.  Tiles with no edge whose centre is outside are dropped.
     """
     t = F.lit(tile)
+    pad = tile * 1e-6  # a point's tile number may be rounded up
     rows = polys.select(*attrs, "_edges", "_minx", "_miny", "_maxx", "_maxy",
                         F.explode(F.sequence(F.floor(F.col("_miny") / t), F.floor(F.col("_maxy") / t))).alias("_iy"))
-    lo_y, hi_y = F.col("_iy") * t, (F.col("_iy") + 1) * t
+    lo_y, hi_y = F.col("_iy") * t - pad, (F.col("_iy") + 1) * t + pad
     rows = rows.withColumn("_band", F.filter("_edges", lambda e: (F.least(e["y1"], e["y2"]) <= hi_y)
                                               & (F.greatest(e["y1"], e["y2"]) >= lo_y)))
     rows = rows.drop("_edges").withColumn(
         "_ix", F.explode(F.sequence(F.floor(F.col("_minx") / t), F.floor(F.col("_maxx") / t))))
-    lo_x, hi_x = F.col("_ix") * t, (F.col("_ix") + 1) * t
+    lo_x, hi_x = F.col("_ix") * t - pad, (F.col("_ix") + 1) * t + pad
     # Edges whose bounding box touches the closed tile; none means the tile is
     # uniformly inside or outside.
     touching = F.exists("_band", lambda e: (F.least(e["x1"], e["x2"]) <= hi_x) & (F.greatest(e["x1"], e["x2"]) >= lo_x))
@@ -171,8 +172,10 @@ class PolygonIndex:
         """
         t = F.lit(self.tile)
         px, py = to_layer_crs(*[F.when(~F.isnan(F.col(c)), F.col(c)) for c in (x, y)], self.crs)
+        # Points without coordinates match nothing; tiles drawn by hash keep them from meeting in one task.
+        anywhere = F.pmod(F.xxhash64(*points.columns), F.lit(1024))
         pts = points.withColumns({"_px": px, "_py": py}).withColumns(
-            {"_pix": F.floor(F.col("_px") / t), "_piy": F.floor(F.col("_py") / t)})
+            {"_pix": F.coalesce(F.floor(F.col("_px") / t), anywhere), "_piy": F.floor(F.coalesce(F.col("_py") / t, F.lit(0.0)))})
         # Fresh names on the polygon side, so points derived from the same
         # source (cell centres of the regions themselves) never clash.
         tcols = [c for c in self.tiles.columns]
