@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from propgrid.session import scratch_path
 
 # Text handled at once inside a task; a batch with more text is cut between rows.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
