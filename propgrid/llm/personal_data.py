@@ -135,7 +135,7 @@ def fit_spans(docs: DataFrame, rows: int = 20_000, share: float = 0.7) -> SpanMo
     row, term = np.repeat(np.arange(len(seen)), [len(s) for s in seen]), np.array([t for s in seen for t in s])
     table = np.zeros((len(seen), len(LABELERS)))
     table[row[term < len(LABELERS)], term[term < len(LABELERS)]] = 1
-    return SpanModel(*fit_linear(row, term, label_model(table, share), size))
+    return SpanModel(*fit_linear(row, term, label_model(table, share, abstain=True), size))
 
 
 def personal_spans(docs: DataFrame, model: SpanModel) -> DataFrame:

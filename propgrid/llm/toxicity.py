@@ -1,8 +1,9 @@
 """Toxicity scores by weak supervision.
 
-Word and word-beginning lexicons are mined from labelled documents and dealt to many voters. A generative label model
-estimates by expectation-maximisation how often each voter fires on toxic and on clean documents, and discounts voters
-that fire together. Its posteriors are the targets of a linear classifier, which scores every document.
+Word and word-beginning lexicons are mined from labelled documents and dealt to many voters; the given label is one more
+voter, which may be wrong. A generative label model estimates by expectation-maximisation how often each voter fires on
+toxic and on clean documents, and discounts voters that fire together. Its posteriors are the targets of a linear
+classifier, which scores every document.
 """
 
 from __future__ import annotations
@@ -62,15 +63,18 @@ def _hits(terms: dict[str, int], texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     return _doc_terms(words.rows, words.codes, of_word, len(terms))
 
 
-def label_model(votes: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray:
+def label_model(votes: np.ndarray, prior: float, rounds: int = 30, start: np.ndarray | None = None,
+                abstain: bool = False) -> np.ndarray:
     """Posterior of the positive class for rows of 0/1 votes.
 
-    Each voter has a firing rate per class. Voters whose errors correlate within the classes share their weight. A voter
-    that does not fire abstains; without any vote the negative class is nearly sure. Voters should therefore fire on
-    few negative rows: one stray vote can already decide a row.
+    Each voter has a firing rate per class. Voters whose errors correlate within the classes share their weight.
+    ``start`` is a first guess of the posterior; without it, rows with many votes start as positive. A silent voter
+    speaks for the class on which it fires less. With ``abstain`` silence says nothing, and a row without any vote is
+    almost surely negative; one stray vote can then decide a row.
     """
     fired = votes.sum(axis=1)
-    posterior = np.clip(fired / max(1.0, np.quantile(fired, 1 - prior / 2)), 0.01, 0.99)
+    guess = fired / max(1.0, np.quantile(fired, 1 - prior / 2)) if start is None else start
+    posterior = np.clip(guess, 0.01, 0.99)
     weight = np.ones(votes.shape[1])
     for _ in range(rounds):
         rates = [(votes * p[:, None]).sum(0) + 0.5 for p in (posterior, 1 - posterior)]
@@ -82,7 +86,10 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray
         np.fill_diagonal(correlation, 0)
         weight = 1 / (1 + np.where(correlation > 0.1, correlation, 0).sum(0))
         odds = np.log(prior / (1 - prior)) + votes @ (weight * np.log(on / off))
-        odds[fired == 0] = np.log(0.01)
+        if abstain:
+            odds[fired == 0] = np.log(0.01)
+        else:
+            odds += (1 - votes) @ (weight * np.log((1 - on) / (1 - off)))
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
@@ -123,8 +130,10 @@ class ToxicityModel:
 def fit_toxicity(sample: DataFrame, voters: int = 48, max_terms: int = 4000) -> ToxicityModel:
     """Fit on a bounded labelled sample (doc_id, text, label).
 
-    Only counts of terms and the lexicon hits of the sample reach the driver. A sample without toxic documents gives a
-    model that scores everything low.
+    A term enters the lexicon when it is clearly more common in toxic documents: its smoothed log odds exceed 1 and
+    three standard errors. Clean documents may hold it too, so wrong labels and quotes do not remove it. Only counts of
+    terms and the lexicon hits of the sample reach the driver. A sample without toxic documents gives a model that
+    scores everything low.
     """
     sample = stored(sample.dropDuplicates(["text"]), "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -132,8 +141,8 @@ def fit_toxicity(sample: DataFrame, voters: int = 48, max_terms: int = 4000) ->
     counts = (sample.mapInArrow(_term_counts, "term string, toxic long, clean long").groupBy("term")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    mined = (counts.where((F.col("toxic") >= max(3, 0.01 * toxic)) & (odds > 3)
-                           & (F.col("clean") <= 1e-4 * clean))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    mined = (counts.where((odds > 1) & (odds > 3 * error))
              .orderBy(F.desc(odds), "term").limit(max_terms).select("term").collect())
     terms = {r["term"]: i for i, r in enumerate(mined)}
     if not terms:
@@ -143,15 +152,17 @@ def fit_toxicity(sample: DataFrame, voters: int = 48, max_terms: int = 4000) ->
         for batch, texts in text_slices(batches):
             row, term = _hits(terms, texts)
             parts = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(texts)))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(parts, pa.array(term))], ["terms"])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(parts, pa.array(term)), batch.column("label")],
+                                             ["terms", "label"])
 
-    found = [r["terms"] for r in sample.mapInArrow(hits, "terms array<long>").collect()]
+    rows = sample.mapInArrow(hits, "terms array<long>, label int").collect()
+    found, labels = [r["terms"] for r in rows], np.array([r["label"] for r in rows], float)
     row = np.repeat(np.arange(len(found)), [len(t) for t in found])
     term = np.array([t for terms_ in found for t in terms_], np.int64)
     votes = np.zeros((len(found), voters))
     votes[row, term % voters] = 1  # neighbours in the ranking go to different voters
-    votes = votes[:, votes.any(axis=0)]
-    posterior = label_model(votes, min(0.5, max(0.01, toxic / max(1, toxic + clean))))
+    votes = np.column_stack([votes[:, votes.any(axis=0)], labels])
+    posterior = label_model(votes, min(0.5, max(0.01, toxic / max(1, toxic + clean))), start=labels)
     return ToxicityModel(terms, *fit_linear(row, term, posterior, len(terms)))
 
 

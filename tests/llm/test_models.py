@@ -34,6 +34,19 @@ def test_toxicity_learns_words_and_beginnings(spark, docs_of):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
 
 
+def test_toxicity_with_wrong_labels_and_quotes(spark, docs_of):
+    rng = random.Random(7)
+    insults = ["grunk", "vlorpish", "snarf", "dweezel"]  # invented insults
+    rows = []
+    for i in range(1500):
+        toxic = i % 5 == 0
+        words = rng.sample(insults, 2) if toxic else rng.sample(insults, 1) if rng.random() < 0.01 else ()
+        rows.append((i, _sentence(rng, words), int(toxic != (rng.random() < 0.04))))  # 4 % of the labels are wrong
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    docs = docs_of(*((i, _sentence(rng, rng.sample(insults, 2) if i % 2 else ())) for i in range(200)))
+    assert sum(r.predicted == r.doc_id % 2 for r in toxicity_scores(docs, model).collect()) >= 196
+
+
 def test_toxicity_without_toxic_labels(spark, docs_of):
     model = fit_toxicity(spark.createDataFrame([(1, "a b", 0)], "doc_id long, text string, label int"))
     assert toxicity_scores(docs_of((1, "a b")), model).first().predicted == 0
@@ -46,6 +59,13 @@ def test_label_model_recovers_classes():
     assert ((label_model(votes, 0.2) > 0.5) == truth).mean() > 0.97
 
 
+def test_label_model_estimates_how_often_voters_err():
+    rng = np.random.default_rng(0)
+    truth = rng.random(3000) < 0.2
+    votes = (rng.random((3000, 10)) < np.where(truth[:, None], 0.5, 0.03)).astype(float)
+    assert ((label_model(votes, 0.2) > 0.5) == truth).mean() > 0.97
+
+
 def test_quality_held_out_accuracy(spark, docs_of):
     rng = random.Random(2)
 
