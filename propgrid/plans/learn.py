@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from propgrid.operators import calibration as cal
 from propgrid.operators.metrics import accuracy_metrics, classification_report
-from propgrid.operators.model import BoostParams, FeatureSpec, fit_model, load_model, predict_proba, sample_params, save_model
+from propgrid.operators.model import (BoostParams, FeatureSpec, fit_model, fit_stopped, load_model, predict_proba,
+                                      sample_params, save_model)
 from propgrid.operators.sampling import stratified_folds
 from propgrid.plans.common import current_records
 from propgrid.plans.features_jobs import features_frame
@@ -102,7 +103,7 @@ def fit_and_report(spark: SparkSession, data_dir: str, out_dir: str, return_mode
     """Fit with the best stored settings on the training split, save the model with its feature
     list, and write per-split accuracy and balanced accuracy."""
     splits = training_splits(spark, data_dir, os.path.join(out_dir, "prepare"))
-    model = fit_model(splits.where(F.col("split") == "train"), stored_best_params(spark, data_dir), SPEC)
+    model = fit_stopped(splits.where(F.col("split") == "train"), stored_best_params(spark, data_dir), SPEC)
     model_path = save_model(model, SPEC, os.path.join(out_dir, "model"), spark)
     scored = predict_proba(model, splits, SPEC, keep=["split", "condition_code"])
     parts = []
