@@ -17,19 +17,23 @@ from pyspark.sql import DataFrame
 
 from propgrid.llm.tables import text_slices
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+# A tag ends at the first > outside a quoted value; quotes that do not follow a = belong to names or unquoted values.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)"""
+                 r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+)>""", re.S)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 HIDDEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "audio", "video", "canvas",
-          "datalist", "noembed", "noframes", "svg", "math"}
+          "datalist", "noembed", "noframes", "desc", "metadata", "defs", "symbol", "annotation", "annotation-xml"}
+IN_HEAD = {"head", "html", "base", "link", "meta", "title", "style", "script", "noscript", "template", "noframes"}
+DRAWN = ("svg", "math")  # drawings and formulas, in which a tag may close itself
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCKS = PARAGRAPHS | {"address", "article", "aside", "body", "center", "dd", "details", "dialog", "div", "dt",
                        "fieldset", "figcaption", "footer", "form", "header", "html", "legend", "li", "main", "nav",
-                       "option", "section", "summary", "caption", "tr"}
+                       "option", "section", "summary", "caption", "tr", "text", "mtr"}
 # Opening one of these closes open elements of the second set, up to one of the third.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -39,7 +43,7 @@ IMPLIED = {
     "thead": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
     "tfoot": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}), "body": ({"head"}, {"html"}),
 }
-FENCES = {"table", "td", "th", "caption", "html", "template", "button", "object"}
+FENCES = {"table", "td", "th", "caption", "html", "template", "button", "object", *DRAWN}
 LINE, GAP, FORCED = 1, 2, 3
 
 
@@ -111,7 +115,14 @@ class Page:
     def __init__(self) -> None:
         self.open = [Element("", [], True, False, own=True)]
 
+    def _leave_head(self) -> None:
+        """Close a head that its content ends: it holds no text and few elements."""
+        while self.open[-1].tag == "head":
+            self.close(len(self.open) - 1)
+
     def text(self, raw: str) -> None:
+        if raw and not raw.isspace():
+            self._leave_head()
         top = self.open[-1]
         if top.shown and raw:
             if top.pre:
@@ -123,6 +134,8 @@ class Page:
                 top.parts.append(unescape(raw))
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         closes, fence = IMPLIED.get(tag, ({"p"} if tag in BLOCKS else set(), FENCES))
         while closes:
             at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in closes | fence), 0)
@@ -136,6 +149,10 @@ class Page:
             if tag == "hr" and parent.shown:
                 parent.parts.append(GAP)
             return
+        if attributes.endswith("/") and self._nearest(*DRAWN):
+            return
+        if tag == "mtd" and parent.shown:
+            parent.parts.append(" ")
         own = tag in ("li", "dd", "blockquote", "td", "th", "table", "caption")
         element = Element(tag, [] if own else parent.parts, parent.shown and self._visible(tag, attributes),
                           parent.pre or tag == "pre", own)
@@ -214,7 +231,7 @@ def visible_text(html: str) -> str:
                 page.end(tag)
             else:
                 page.start(tag, m[3])
-                if tag in RAW:  # text up to the end tag, whatever it looks like
+                if tag in RAW and page.open[-1].tag == tag:  # text up to the end tag, whatever it looks like
                     end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
                     page.text(html[at:end.start() if end else len(html)])
                     page.end(tag)

@@ -78,6 +78,24 @@ def test_page_text_layout(spark):
         ("1", ""), ("2", ""), ("2", "x"), ("None", "y")]
 
 
+def test_page_text_after_an_open_head():
+    assert visible_text("<html><head><title>T</title><p>Hello</html>") == "Hello"
+    assert visible_text("<head><meta charset=utf-8><style>p{}</style>\nHello <b>you</b>") == "Hello you"
+    assert visible_text("<head><noscript><p>no</p></noscript><title>no</title></head><body>yes") == "yes"
+
+
+def test_page_text_of_drawings_and_formulas():
+    chart = "<svg><title/><desc>no</desc><defs/><path d='M0'/><text x=1>Sales</text><text>2024</text></svg>"
+    assert visible_text(f"<p>Chart {chart} end") == "Chart\nSales\n2024\nend"
+    assert visible_text("so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>.") == "so x=2."
+
+
+def test_stray_quotes_do_not_hide_text():
+    assert visible_text('a<img alt="5" screen">b<img alt="6" screen">c') == "abc"
+    assert visible_text("""<a title="x > y" href=it's>one</a> <a title = '>'>two</a> <a b="c>three""") == "one two three"
+    assert visible_text('<p title="a" hidden">shown<p title="a" hidden>no') == "shown"
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é" + "".join(random.Random(3).choices("abcdef", k=300_000))
     rows = [(3, "http://a/ b", "same"), (1, None, "same"), (2, "u", None), (4, "u", ""), (5, "u", big), (None, "u", "same")]
