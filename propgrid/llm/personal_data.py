@@ -8,6 +8,7 @@ far each can be trusted, and a linear classifier trained on the result decides o
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -113,29 +114,30 @@ class SpanModel:
         return bool(self.weight[indicators].sum() + self.bias > 0)
 
 
-def fit_spans(docs: DataFrame, rows: int = 20_000, share: float = 0.7) -> SpanModel:
-    """Fit on the candidates of at most ``rows`` documents, chosen by a hash of their ids.
+def fit_spans(docs: DataFrame, share: float = 0.7) -> SpanModel:
+    """Fit on the candidates of all documents, so that rare kinds of credentials count too.
 
     ``share`` is the expected share of credentials among candidates. Without any candidate nothing is accepted. The
     labelers' votes reach the driver once for each combination, with its count.
     """
     def votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            found = [",".join(map(str, c[2])) for t in texts.to_pylist() for c in candidates(t, base_spans(t))]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["votes"])
+            found = Counter(",".join(map(str, c[2])) for t in texts.to_pylist() for c in candidates(t, base_spans(t)))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())],
+                                             ["votes", "times"])
 
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(rows).distinct()
-    counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text")
-              .mapInArrow(votes, "votes string").groupBy("votes").count().orderBy("votes").collect())
+    counts = (docs.select("text").mapInArrow(votes, "votes string, times long").groupBy("votes")
+              .agg(F.sum("times").alias("times")).orderBy("votes").collect())
     size = len(LABELERS) + SHAPES
     if not counts:
         return SpanModel(np.zeros(size), -1.0)
-    scale = max(1.0, sum(r["count"] for r in counts) / 50_000)
-    seen = [[int(i) for i in r["votes"].split(",")] for r in counts for _ in range(int(np.ceil(r["count"] / scale)))]
+    seen, times = [[int(i) for i in r["votes"].split(",")] for r in counts], np.array([r["times"] for r in counts], float)
     row, term = np.repeat(np.arange(len(seen)), [len(s) for s in seen]), np.array([t for s in seen for t in s])
     table = np.zeros((len(seen), len(LABELERS)))
     table[row[term < len(LABELERS)], term[term < len(LABELERS)]] = 1
-    return SpanModel(*fit_linear(row, term, label_model(table, share, abstain=True), size))
+    target = label_model(table, share, abstain=True, times=times)
+    penalty = min(1e-4, 1 / times.sum())  # weighs as much as one candidate, so a rare labeler keeps its say
+    return SpanModel(*fit_linear(row, term, target, size, penalty, times=times))
 
 
 def personal_spans(docs: DataFrame, model: SpanModel) -> DataFrame:

@@ -64,25 +64,26 @@ def _hits(terms: dict[str, int], texts: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 30, start: np.ndarray | None = None,
-                abstain: bool = False) -> np.ndarray:
+                abstain: bool = False, times: np.ndarray | None = None) -> np.ndarray:
     """Posterior of the positive class for rows of 0/1 votes.
 
     Each voter has a firing rate per class. Voters whose errors correlate within the classes share their weight.
     ``start`` is a first guess of the posterior; without it, rows with many votes start as positive. A silent voter
     speaks for the class on which it fires less. With ``abstain`` silence says nothing, and a row without any vote is
-    almost surely negative; one stray vote can then decide a row.
+    almost surely negative; one stray vote can then decide a row. ``times`` says how often each row occurs.
     """
+    times = np.ones(len(votes)) if times is None else times
+    share = times[:, None] / times.sum()
     fired = votes.sum(axis=1)
-    guess = fired / max(1.0, np.quantile(fired, 1 - prior / 2)) if start is None else start
+    guess = fired / max(1.0, np.quantile(fired, 1 - prior / 2, weights=times, method="inverted_cdf")) if start is None else start
     posterior = np.clip(guess, 0.01, 0.99)
     weight = np.ones(votes.shape[1])
     for _ in range(rounds):
-        rates = [(votes * p[:, None]).sum(0) + 0.5 for p in (posterior, 1 - posterior)]
-        on, off = rates[0] / (posterior.sum() + 1), rates[1] / ((1 - posterior).sum() + 1)
+        on, off = ((votes.T @ (p * times) + 0.5) / (p @ times + 1) for p in (posterior, 1 - posterior))
         expected = posterior[:, None] * on + (1 - posterior)[:, None] * off
         rest = votes - expected
-        spread = np.maximum(np.sqrt((rest ** 2).mean(0)), 1e-3)
-        correlation = np.abs(rest.T @ rest / len(votes)) / np.outer(spread, spread)
+        spread = np.maximum(np.sqrt((rest ** 2 * share).sum(0)), 1e-3)
+        correlation = np.abs(rest.T @ (rest * share)) / np.outer(spread, spread)
         np.fill_diagonal(correlation, 0)
         weight = 1 / (1 + np.where(correlation > 0.1, correlation, 0).sum(0))
         odds = np.log(prior / (1 - prior)) + votes @ (weight * np.log(on / off))
@@ -95,18 +96,22 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 30, start: np.nda
 
 
 def fit_linear(rows: np.ndarray, terms: np.ndarray, target: np.ndarray, n_terms: int, penalty: float = 1e-4,
-               steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on term indicators with soft targets, by accelerated gradient steps."""
+               steps: int = 400, times: np.ndarray | None = None) -> tuple[np.ndarray, float]:
+    """Logistic regression on term indicators with soft targets, by accelerated gradient steps.
+
+    ``times`` says how often each row occurs.
+    """
     n = len(target)
+    share = np.full(n, 1 / n) if times is None else times / times.sum()
     weight, last, bias, last_bias = np.zeros(n_terms), np.zeros(n_terms), 0.0, 0.0
     held = 1 + np.bincount(rows, minlength=n)  # a diagonal bound of the curvature sets the step of each weight
-    size = 0.25 * np.bincount(terms, held[rows], n_terms) / n + penalty
-    bias_size = 0.25 * held.mean()
+    size = 0.25 * np.bincount(terms, (held * share)[rows], n_terms) + penalty
+    bias_size = 0.25 * (held @ share)
     for step in range(steps):
         push = step / (step + 3)
         ahead, ahead_bias = weight + push * (weight - last), bias + push * (bias - last_bias)
         margin = ahead_bias + np.bincount(rows, ahead[terms], n)
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - target) / n
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - target) * share
         last, last_bias = weight, bias
         weight = ahead - (np.bincount(terms, error[rows], n_terms) + penalty * ahead) / size
         bias = ahead_bias - error.sum() / bias_size

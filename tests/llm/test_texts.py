@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from propgrid.llm.decontaminate import benchmark_passages, best_match, drop_contaminated, letter_masks, pieces
 from propgrid.llm.html_text import page_texts, visible_text
 from propgrid.llm.personal_data import base_spans, email_spans, fit_spans, mask_spans, personal_spans
@@ -65,6 +67,16 @@ def test_personal_spans(docs_of):
     assert mask_spans(secret, found[2]) == "use password=<secret> now"
 
 
+def test_rare_credentials_of_a_large_corpus(spark):
+    # Invented credentials in the 20 last of 20,100 documents, in the order of their hashed ids.
+    last = [r.doc_id for r in spark.range(20_100).toDF("doc_id").orderBy(F.xxhash64("doc_id").desc()).limit(20).collect()]
+    secret = F.concat(F.lit("use password=9f8e7d6c5b4a392817"), F.col("doc_id"))
+    docs = spark.range(20_100).toDF("doc_id").withColumn(
+        "text", F.when(F.col("doc_id").isin(last), secret).otherwise("plain words"))
+    found = personal_spans(docs, fit_spans(docs)).where("size(spans) > 0").collect()
+    assert sorted(r.doc_id for r in found) == sorted(last)
+
+
 def test_page_text_layout(spark):
     html = """<!doctype html><head><title>t</title><style>p{}</style></head><body><h1>A  <b>big</b> title</h1>
       <p>one<p>two<br>three &amp; four<div hidden>no</div><div style="display:none">no</div>
