@@ -113,15 +113,14 @@ def _word_counts(words: np.ndarray, shards: int, answers: list) -> np.ndarray:
 
 
 class _Pairs:
-    """The distinct word pairs of a block that the model may know, each with the shard that owns it."""
+    """The distinct word pairs of a block whose first word the model knows, each with the shard that owns it."""
 
     def __init__(self, lengths: np.ndarray, codes: np.ndarray, words: np.ndarray, counts: np.ndarray, tokens: int,
-                 shards: int, least: int):
+                 shards: int):
         inside = np.ones(len(codes), bool)
         inside[np.concatenate([[0], np.cumsum(lengths)[:-1]])] = False  # a first word has no context
         self.at = np.flatnonzero(inside)
-        often = counts >= least
-        self.at = self.at[often[codes[self.at]] & often[codes[self.at - 1]]]
+        self.at = self.at[counts[codes[self.at - 1]] > 0]
         size = max(1, len(words))
         pair, self.place = np.unique(codes[self.at - 1].astype(np.int64) * size + codes[self.at], return_inverse=True)
         self.first, self.second = pair // size, pair % size
@@ -133,13 +132,13 @@ class _Pairs:
 PairReader = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _ask_pairs(shards: int, folds: int, held_out: int, tokens: int, least: int) -> PairReader:
+def _ask_pairs(shards: int, folds: int, held_out: int, tokens: int) -> PairReader:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, ids, lengths, codes, words, answers in _rows(batch):
                 lengths, codes, words = unpack(lengths, np.int32), unpack(codes, np.int32), unpack(words, np.uint64)
                 counts = _word_counts(words, shards, answers)
-                pairs = _Pairs(lengths, codes, words, counts, tokens, shards, least)
+                pairs = _Pairs(lengths, codes, words, counts, tokens, shards)
                 seen = np.bincount(pairs.place, _trained(ids, lengths, folds, held_out)[pairs.at], len(pairs.first))
                 rows = []
                 for s in np.unique(pairs.owner).tolist():
@@ -179,14 +178,14 @@ def _answer_pairs(group: pa.Table) -> pa.Table:
     return pa.table({"shard": group["shard"], "block": group["block"], "shares": codes, "variety": varieties})
 
 
-def _score(shards: int, folds: int, held_out: int, tokens: int, known: int, least: int) -> PairReader:
+def _score(shards: int, folds: int, held_out: int, tokens: int, known: int) -> PairReader:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, ids, lengths, codes, words, answers, found in _rows(batch):
                 lengths, codes, words = unpack(lengths, np.int32), unpack(codes, np.int32), unpack(words, np.uint64)
                 counts = _word_counts(words, shards, answers)
                 single = (counts + 1) / (tokens + known + 1)
-                pairs = _Pairs(lengths, codes, words, counts, tokens, shards, least)
+                pairs = _Pairs(lengths, codes, words, counts, tokens, shards)
                 share, variety = np.zeros(len(pairs.first)), np.zeros(len(words), np.int64)
                 for answer in found or []:
                     own = np.flatnonzero(pairs.owner == answer["shard"])
@@ -210,12 +209,12 @@ def _score(shards: int, folds: int, held_out: int, tokens: int, known: int, leas
     return run
 
 
-def corpus_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, least: int = 5) -> DataFrame:
+def corpus_scores(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
     """log10 probability of every whole text, learnt from all documents outside one fold.
 
     Tokens are the words of a text, lower-cased for A-Z, and one end. ``base_score`` uses single words with one added
-    to each count. ``score`` mixes in how often a word follows the one before it (Witten-Bell), for words that occur
-    ``least`` times or more. For a context that is spread over the shards, the number of words that follow it is summed
+    to each count. ``score`` mixes in how often a word follows the one before it (Witten-Bell); a word never
+    seen there gets its single-word probability times the context's share of new words. For a context that is spread over the shards, the number of words that follow it is summed
     over the shards a block asks, nearly always all. Null and empty texts are an end alone; repeated rows count and score each time. An empty
     table gives an empty result.
     """
@@ -230,12 +229,12 @@ def corpus_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, least: int
     tokens, known = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
     by_block = counts.groupBy("block").agg(F.collect_list(F.struct("shard", "counts")).alias("answers"))
     counted = blocks.join(by_block, "block")
-    found = stored(counted.mapInArrow(_ask_pairs(shards, folds, held_out, tokens, least),
+    found = stored(counted.mapInArrow(_ask_pairs(shards, folds, held_out, tokens),
                                       "shard long, block long, contexts binary, totals binary, sizes binary, "
                                       "successors binary, seen binary")
                    .groupBy("shard").applyInArrow(_answer_pairs, "shard long, block long, shares binary, variety binary"),
                    "pair-shares")
     shares = found.groupBy("block").agg(F.collect_list(F.struct("shard", "shares", "variety")).alias("found"))
     return counted.join(shares, "block", "left").mapInArrow(
-        _score(shards, folds, held_out, tokens, known, least),
+        _score(shards, folds, held_out, tokens, known),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

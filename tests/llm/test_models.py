@@ -109,6 +109,15 @@ def test_corpus_scores(docs_of):
     assert corpus_scores(docs_of()).count() == 0
 
 
+def test_rare_words_have_contexts(docs_of):
+    ids = [i for i in range(40) if zlib.crc32(str(i).encode()) % 7 != 2]
+    held = next(i for i in range(40) if zlib.crc32(str(i).encode()) % 7 == 2)
+    rows = [(i, "zora quint" if n < 2 else "plain words here") for n, i in enumerate(ids)] + [(held, "plain unheard")]
+    found = {r.doc_id: r for r in corpus_scores(docs_of(*rows)).collect()}
+    assert found[ids[0]].score > found[ids[0]].base_score + 1  # the pair occurs twice in all
+    assert found[held].score < found[held].base_score - 0.5  # "plain" is always followed by "words"
+
+
 def test_word_encoder_equals_the_tokenizer(tokenizer_path):
     rng, whole, words = random.Random(4), Tokenizer.from_file(tokenizer_path), WordEncoder(tokenizer_path)
     parts = ["the", " ", "  ", "\n", "'s", "it's", "é", "日本", "12", "!?", "\t", " ", "a" * 50, "<|endoftext|>", "x.y"]
