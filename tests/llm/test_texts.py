@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from propgrid.llm.decontaminate import benchmark_passages, best_match, drop_contaminated, letter_masks, pieces
+from propgrid.llm.decontaminate import benchmark_passages, best_match, drop_contaminated, letter_masks, pieces, untold_items
 from propgrid.llm.html_text import page_texts, visible_text
 from propgrid.llm.personal_data import base_spans, email_spans, fit_spans, mask_spans, personal_spans
 from propgrid.llm.warc import read_archives, read_members, record, write_archives
@@ -46,6 +46,17 @@ def test_benchmark_passages(spark, docs_of):
     assert benchmark_passages(docs, bench.where("false")).count() == 0
 
 
+def test_short_benchmark_items(spark, docs_of):
+    item = "What is the capital of Australia?"
+    bench = spark.createDataFrame([(1, item), (2, "is it an art"), (3, "too short"), (4, "水の沸点は何度")],
+                                  "item_id long, text string")
+    docs = docs_of((1, f"Quiz: {item} Canberra."), (2, "this is it an artist"), (3, "too short"), (4, "問題水の沸点は何度ですか"),
+                   (5, item.replace("capital", "capitol")), (6, "Is it  an art?"))
+    assert {(r.doc_id, r.item_id, r.edits) for r in benchmark_passages(docs, bench).collect()} == {
+        (1, 1, 0), (4, 4, 0), (6, 2, 0)}
+    assert [r.item_id for r in untold_items(bench).collect()] == [3]
+
+
 def test_email_spans_match_the_plain_pattern():
     random.seed(2)
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
