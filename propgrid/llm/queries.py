@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgrid.llm import (decontaminate, exact_dedup, html_text, language_model, near_dedup, packing, personal_data,
-                          quality, toxicity, warc)
+                          phrases, piece_bpe, quality, toxicity, warc, whitening)
 from propgrid.llm.samples import fold, labelled_sample
 from propgrid.session import scratch_path
 
@@ -96,3 +96,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every document under a model of the corpus; one fold in seven is held out."""
     return language_model.corpus_scores(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and the checksum of the text that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = piece_bpe.encode_pieces(table(spark, folder, "documents"), path)
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
