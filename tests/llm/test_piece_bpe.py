@@ -39,6 +39,6 @@ def test_long_texts_are_encoded_in_chunks(model_path, monkeypatch):
 
 def test_a_different_result_is_refused(model_path):
     encoder = PieceEncoder(model_path)
-    encoder.ranks["ho"] = -1e9  # wrong order of merges, made up for the test
+    encoder.pair_ranks[:-1] = encoder.pair_ranks[-2::-1].copy()  # wrong order of merges, made up for the test
     with pytest.raises(ValueError, match="differently"):
         encoder.encode(["then thousands of withered things"])
