@@ -31,7 +31,7 @@ SPACE, BREAK = b" \t", b".,;:!?\n\x0b\x0c\r"
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words of some texts in lower case (A-Z), the text of each, and its place among all words and breaks."""
-    texts = pc.ascii_lower(texts.cast(pa.large_string()))
+    texts = pc.ascii_lower(texts).cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
     ends = ends - ends[0]

@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter
 
-from propgrid.llm import phrases
-from propgrid.llm.phrases import collocations
+import numpy as np
+import pyarrow as pa
+
+from propgrid.llm import phrases, tables
+from propgrid.llm.phrases import collocations, split_words
 
 
 def _brute(rows, least, longest, covered, best):
@@ -40,7 +43,15 @@ def _mined(spark, rows, **settings):
     return sorted(tuple(r) for r in collocations(frame, **settings).collect())
 
 
+def test_words_of_a_slice_of_texts():
+    texts = pa.array(["first text", "Second, text", "", " third"])
+    words, row, places = split_words(texts.slice(1))
+    assert words.to_pylist() == ["second", "text", "third"]
+    assert row.tolist() == [0, 0, 2] and set(np.diff(places)) == {2}
+
+
 def test_phrases_equal_a_full_count(spark, monkeypatch):
+    monkeypatch.setattr(tables, "SLICE_BYTES", 3000)  # several slices for each batch
     monkeypatch.setattr(phrases, "BLOCK_WORDS", 500)  # many blocks for each language
     rng = random.Random(3)
     words = ["a", "B", "cé", "dd", "\x1f", "EÉ", "f　g", "the", "of", "h"]
