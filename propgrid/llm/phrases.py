@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from propgrid.llm.tables import stored, text_slices
 from propgrid.llm.words import hash_words, mix
 
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 18
 # Tables of frequent groups up to this many rows (about 60 MB) are broadcast; larger ones are joined by a shuffle.
 BROADCAST_GROUPS = 1_000_000
 
@@ -31,8 +31,8 @@ SPACE, BREAK = b" \t", b".,;:!?\n\x0b\x0c\r"
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words of some texts in lower case (A-Z), the text of each, and its place among all words and breaks."""
-    texts = pc.ascii_lower(texts).cast(pa.large_string())
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    texts = pc.ascii_lower(texts)
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
     ends = ends - ends[0]
     kind = np.zeros(256, np.uint8)
@@ -45,9 +45,9 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     begins[borders] = inside[borders]
     starts = np.flatnonzero(begins)
     row = np.searchsorted(ends, starts, side="right") - 1
-    kept = np.concatenate([[0], np.cumsum(inside)])[np.append(starts, len(data))]
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(kept), pa.py_buffer(data[inside]))
-    piece = np.cumsum(kinds == 2)[starts] + row
+    kept = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, np.count_nonzero(inside)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(kept), pa.py_buffer(data[inside]))
+    piece = np.cumsum(kinds == 2, dtype=np.int32)[starts] + row
     return words, row, np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=0) > 0)
 
 
@@ -60,7 +60,7 @@ def _occurrences(salt: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
         steps = np.concatenate([steps for _, steps in parts]).astype(np.int32)
         return pa.record_batch({
             "block": [number], "lang": [lang], "steps": _list(steps), "groups": _list(ids[codes]),
-            "words": _list(coded.dictionary.cast(pa.string())), "ids": _list(ids),
+            "words": _list(coded.dictionary), "ids": _list(ids),
             "times": _list(np.bincount(codes, minlength=len(ids)))})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +77,7 @@ def _occurrences(salt: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
                 parts.append((words.take(pa.array(own)), steps))
                 if sum(len(steps) for _, steps in parts) >= BLOCK_WORDS:
                     yield block(next(numbers), lang, waiting.pop(lang))
+            pa.default_memory_pool().release_unused()
         for lang, parts in waiting.items():
             yield block(next(numbers), lang, parts)
     return run
