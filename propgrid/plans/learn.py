@@ -5,14 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgrid.operators import calibration as cal
 from propgrid.operators.metrics import accuracy_metrics, classification_report
-from propgrid.operators.model import (BoostParams, FeatureSpec, fit_model, fit_stopped, load_model, predict_proba,
-                                      sample_params, save_model)
+from propgrid.operators.model import (BoostParams, ConditionModel, FeatureSpec, balanced_accuracies, fit_model, fit_parts,
+                                      fit_without, load_model, predict_proba, sample_params, save_model)
 from propgrid.operators.sampling import stratified_folds
 from propgrid.plans.common import current_records
 from propgrid.plans.features_jobs import features_frame
@@ -37,24 +38,26 @@ def stored_best_params(spark: SparkSession, data_dir: str) -> BoostParams:
     return BoostParams.from_trial(row.asDict()) if row else BoostParams()
 
 
-def balanced_accuracy(model, df: DataFrame) -> float:
-    return accuracy_metrics(predict_proba(model, df, SPEC, keep=["condition_code"]), "condition_code",
-                            "predicted_code").first()["balanced_accuracy"]
+def cross_validate_all(train: DataFrame, settings: list[BoostParams], k: int = N_FOLDS,
+                       seed: int = SPLIT_SEED) -> list[tuple[float, float]]:
+    """Mean balanced accuracy over folds on the fitting rows and on the held-out fold, for each setting.
+
+    The folds of all settings are fitted in the same jobs; each model keeps its best round on the held-out fold.
+    """
+    folds = stratified_folds(train, SPEC.key, SPEC.label, k, seed).persist()
+    plans = [(params, set(range(k)) - {f}, {f}) for params in settings for f in range(k)]
+    bins, fits = fit_parts(folds, "fold", plans, SPEC)
+    models = [ConditionModel(bins, fit.trees[:fit.kept]) if fit.losses else ConditionModel(bins, []) for fit in fits]
+    fitted, held = ([*balanced_accuracies(models, folds, "fold", [plan[side] for plan in plans], SPEC)] for side in (1, 2))
+    folds.unpersist()
+    return [(sum(fitted[i:i + k]) / k, sum(held[i:i + k]) / k) for i in range(0, len(plans), k)]
 
 
 def cross_validate(train: DataFrame, params: BoostParams, k: int = N_FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
     """avg_train, avg_valid (mean balanced accuracy over folds) and overfitting_gap."""
-    spark = train.sparkSession
-    folds = stratified_folds(train, "propid", "condition_code", k, seed).persist()
-    tr_scores, va_scores = [], []
-    for f in range(k):
-        fit_rows, held = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
-        model = fit_model(fit_rows, params, SPEC, validation=held)
-        tr_scores.append(balanced_accuracy(model, fit_rows))
-        va_scores.append(balanced_accuracy(model, held))
-    folds.unpersist()
-    a_tr, a_va = sum(tr_scores) / k, sum(va_scores) / k
-    return spark.createDataFrame([(a_tr, a_va, a_tr - a_va)], "avg_train double, avg_valid double, overfitting_gap double")
+    fitted, held = cross_validate_all(train, [params], k, seed)[0]
+    return train.sparkSession.createDataFrame([(fitted, held, fitted - held)],
+                                              "avg_train double, avg_valid double, overfitting_gap double")
 
 
 def cross_validate_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,20 @@ def cross_validate_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(train, stored_best_params(spark, data_dir))
 
 
+def loss_curve(train: DataFrame, params: BoostParams, k: int = N_FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
+    """Weighted log loss of each fold's model after every round, on its own rows and on the fold; ``kept`` marks the best."""
+    folds = stratified_folds(train, SPEC.key, SPEC.label, k, seed)
+    _, fits = fit_parts(folds, "fold", [(params, set(range(k)) - {f}, {f}) for f in range(k)], SPEC)
+    rows = [(f, i, float(learn), float(valid), i == fit.kept)
+            for f, fit in enumerate(fits) for i, (learn, valid) in enumerate(fit.losses, 1)]
+    return train.sparkSession.createDataFrame(rows, "fold int, round int, train_loss double, valid_loss double, kept boolean")
+
+
+def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the loss of the best stored settings develops with every round, and which round is kept."""
+    return loss_curve(training_splits(spark, data_dir).where(F.col("split") == "train"), stored_best_params(spark, data_dir))
+
+
 TRIAL_COLUMNS = ("number bigint, value double, datetime_start timestamp, datetime_complete timestamp, "
                  "params_iterations bigint, params_depth bigint, params_learning_rate double, "
                  "params_random_strength double, params_bagging_temperature double, params_border_count bigint, "
@@ -99,11 +116,74 @@ def tune_condition_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress(out)
 
 
+RUNG_COLUMNS = ("rung int, trial int, rounds int, depth int, learning_rate double, random_strength double, "
+                "bagging_temperature double, border_count int, avg_valid double")
+
+
+def successive_halving(spark: SparkSession, train: DataFrame, history: str, trials: int = 9, rounds: int = 10,
+                       keep: int = 3, seed: int = SPLIT_SEED) -> DataFrame:
+    """Try ``trials`` random settings with few rounds; the best of every ``keep`` go on with ``keep`` times the rounds.
+
+    Evaluations are appended to the ``history`` folder as soon as they end. A search that starts with an existing history
+    only evaluates what is missing there. Returns every evaluation and whether its setting was promoted.
+    """
+    going, rung, result = list(range(trials)), 0, []
+    while going:
+        done = ({r.trial: r for r in spark.read.schema(RUNG_COLUMNS).parquet(history).where(F.col("rung") == rung).collect()}
+                if path_exists(spark, history) else {})
+        missing = [t for t in going if t not in done]
+        settings = [sample_params(random.Random(seed * 100003 + t), BoostParams(), rounds * keep ** rung) for t in missing]
+        if missing:
+            scores = cross_validate_all(train, settings)
+            rows = [(rung, t, p.iterations, p.depth, p.learning_rate, p.random_strength, p.bagging_temperature, p.border_count,
+                     held) for t, p, (_, held) in zip(missing, settings, scores)]
+            write_table(spark.createDataFrame(rows, RUNG_COLUMNS).coalesce(1), history, mode="append")
+            done |= {r.trial: r for r in spark.createDataFrame(rows, RUNG_COLUMNS).collect()}
+        order = sorted(going, key=lambda t: (-done[t].avg_valid, t))
+        best = order[:len(going) // keep]
+        result += [(*done[t], t in best) for t in going]
+        going, rung = sorted(best), rung + 1
+    return spark.createDataFrame(result, RUNG_COLUMNS + ", promoted boolean")
+
+
+def successive_halving_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search model settings by successive halving on the training split."""
+    train = training_splits(spark, data_dir).where(F.col("split") == "train")
+    return successive_halving(spark, train, os.path.join(scratch_path(spark, "halving"), "evaluations"))
+
+
+def suspect_ratings(rows: DataFrame, params: BoostParams, k: int = N_FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
+    """Each observed rating beside the probabilities of a model that never saw it, and the class that they speak for.
+
+    A class is a candidate if its probability reaches its bar, the mean over all rows rated so. ``suggested_code`` is the
+    likeliest candidate, null if that is the observed rating or there is none.
+    """
+    spark = rows.sparkSession
+    folds = spark.read.parquet(write_table(stratified_folds(rows, SPEC.key, SPEC.label, k, seed), scratch_path(spark, "folds")))
+    models = fit_without(folds, "fold", [{f} for f in range(k)], params, SPEC)
+    parts = [predict_proba(model, folds.where(F.col("fold") == f), SPEC, keep=[SPEC.key, SPEC.label])
+             for f, model in enumerate(models)]
+    scored = spark.read.parquet(write_table(reduce(DataFrame.unionByName, parts).drop("predicted_code"), scratch_path(spark, "unseen")))
+    own = scored.groupBy(SPEC.label).agg(F.avg(F.expr(f"probs[{SPEC.label}]")).alias("bar")).collect()
+    bars = {r[SPEC.label]: r["bar"] for r in own}
+    limits = F.array(*[F.lit(bars.get(c) or float("inf")) for c in range(6)])
+    allowed = F.zip_with("probs", limits, lambda p, bar: F.when(p >= bar, p).otherwise(-1.0))
+    best = F.when(F.array_max(allowed) >= 0, F.array_position(allowed, F.array_max(allowed)).cast("int") - 1)
+    return scored.withColumn("suggested_code", F.nullif(best, F.col(SPEC.label)))
+
+
+def suspect_condition_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed ratings that are probably wrong; those with a suggestion are stored as a review list."""
+    found = suspect_ratings(compact_training_table(spark, data_dir), stored_best_params(spark, data_dir))
+    write_table(found.where(F.col("suggested_code").isNotNull()), scratch_path(spark, "review"))
+    return found
+
+
 def fit_and_report(spark: SparkSession, data_dir: str, out_dir: str, return_model: bool = False):
     """Fit with the best stored settings on the training split, save the model with its feature
     list, and write per-split accuracy and balanced accuracy."""
     splits = training_splits(spark, data_dir, os.path.join(out_dir, "prepare"))
-    model = fit_stopped(splits.where(F.col("split") == "train"), stored_best_params(spark, data_dir), SPEC)
+    model = fit_model(splits.where(F.col("split") == "train"), stored_best_params(spark, data_dir), SPEC)
     model_path = save_model(model, SPEC, os.path.join(out_dir, "model"), spark)
     scored = predict_proba(model, splits, SPEC, keep=["split", "condition_code"])
     parts = []
@@ -122,8 +202,8 @@ def fit_condition_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_report(scored: DataFrame, curves, thresholds: DataFrame) -> DataFrame:
     """Classification report of scored rows: the raw model's classes, then those after calibration and thresholds."""
-    # A class that training rows never show is stored with threshold 0 and must not win by it.
-    limits = [r["threshold"] or float("inf") for r in thresholds.orderBy("class_code").collect()]
+    # A class that training rows never show is stored with threshold and F1 0 and must not win by it.
+    limits = [r["threshold"] if r["f1"] else float("inf") for r in thresholds.orderBy("class_code").collect()]
     final = cal.apply_thresholds(cal.apply_calibration(scored.drop("predicted_code"), curves), limits)
     raw, last = (classification_report(rows, "condition_code", "predicted_code").select(F.lit(stage).alias("stage"), "*")
                  for stage, rows in (("raw", scored), ("thresholds", final)))
@@ -201,12 +281,12 @@ def validate_groups(rows: DataFrame, group: str, params: BoostParams, k: int = N
     folds = spark.read.parquet(write_table(group_folds(rows, group, k), scratch_path(spark, "group-folds")))
     sizes = {r["fold"]: r for r in folds.groupBy("fold").agg(
         F.countDistinct(group).alias("n_groups"), F.count(F.lit(1)).alias("n_rows")).collect()}
+    models = fit_without(folds, "fold", [{f} for f in range(k)], params, SPEC) if len(sizes) > 1 else []
     result = []
     for fold in range(k):
         size, measures = sizes.get(fold), (None, None)
-        if size and len(sizes) > 1:
-            model = fit_model(folds.where(F.col("fold") != fold), params, SPEC)
-            scored = predict_proba(model, folds.where(F.col("fold") == fold), SPEC, keep=["condition_code"])
+        if size and models:
+            scored = predict_proba(models[fold], folds.where(F.col("fold") == fold), SPEC, keep=["condition_code"])
             found = accuracy_metrics(scored, "condition_code", "predicted_code").first()
             measures = (found["accuracy"], found["balanced_accuracy"])
         result.append((fold, *(size[1:] if size else (0, 0)), *measures))
