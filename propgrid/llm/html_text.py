@@ -8,6 +8,7 @@ close, so a page of any depth needs no recursion.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -114,6 +115,11 @@ class Page:
 
     def __init__(self) -> None:
         self.open = [Element("", [], True, False, own=True)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of these tags, else 0. Takes the same time at any depth."""
+        return max((places[-1] for tag in tags if (places := self.places.get(tag))), default=0)
 
     def _leave_head(self) -> None:
         """Close a head that its content ends: it holds no text and few elements."""
@@ -137,10 +143,8 @@ class Page:
         if tag not in IN_HEAD:
             self._leave_head()
         closes, fence = IMPLIED.get(tag, ({"p"} if tag in BLOCKS else set(), FENCES))
-        while closes:
-            at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in closes | fence), 0)
-            if self.open[at].tag not in closes:
-                break
+        # A tag in both sets closes.
+        while (at := self._innermost(closes)) and at >= self._innermost(fence):
             self.close(at)
         parent = self.open[-1]
         if tag == "br" and parent.shown:
@@ -162,6 +166,7 @@ class Page:
             parent.parts.append(GAP if tag in PARAGRAPHS else LINE)
         if tag == "tr" and (table := self._nearest("table")):
             table.rows.append([])
+        self.places[tag].append(len(self.open))
         self.open.append(element)
 
     @staticmethod
@@ -175,14 +180,14 @@ class Page:
                     or tag == "dialog" and "open" not in found)
 
     def _nearest(self, *tags: str) -> Element | None:
-        return next((e for e in reversed(self.open) if e.tag in tags), None)
+        at = self._innermost(tags)
+        return self.open[at] if at else None
 
     def end(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                return self.close(i)
-            if self.open[i].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                break
+        at = self._innermost([tag])
+        cell = 0 if tag in ("table", "tr", "tbody", "thead", "tfoot") else self._innermost(("td", "th", "table"))
+        if at and at >= cell:
+            return self.close(at)
         if tag in ("p", "br"):  # an end tag alone still breaks the line
             self.open[-1].parts.append(LINE)
 
@@ -190,6 +195,7 @@ class Page:
         """Close the element at this place of the stack and all inside it."""
         while len(self.open) > at:
             element = self.open.pop()
+            self.places[element.tag].pop()
             parent, tag = self.open[-1], element.tag
             if not element.shown:
                 continue

@@ -8,6 +8,7 @@ Each pattern is used as often as the counts allow. Tasks then look up the place
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -39,6 +40,10 @@ def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
 
 
+# The fast encoder's splitter runs out of stack on longer runs of white space.
+LONG_SPACE = re.compile(r"\s{100000}")
+
+
 class WordEncoder:
     """Token ids of texts as bytes (32 bits each, little-endian), encoding each distinct word once.
 
@@ -60,7 +65,7 @@ class WordEncoder:
         self.known: dict[str, bytes | None] = {}
 
     def encode_whole(self, text: str) -> bytes:
-        if any(t in text for t in self.special):
+        if any(t in text for t in self.special) or LONG_SPACE.search(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.bpe.encode_ordinary(text)
@@ -71,7 +76,7 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()
-                 and not any(t in w for t in self.special)]
+                 and not any(t in w for t in self.special) and not LONG_SPACE.search(w)]
         self.known.update(dict.fromkeys(words))  # None: white space that may join with the space before or after
         ids = self.bpe.encode_to_numpy(" " + " ".join(plain)).astype("<u4") if plain else np.zeros(0, "<u4")
         ends = np.cumsum([len(w.encode()) + 1 for w in plain])

@@ -26,7 +26,7 @@ REPEATED = np.uint64(0x5EED)
 
 def word_shape(word: str) -> str:
     """``The`` is Aa, ``THE!!`` A!!, ``2024.`` 9., ``x=1`` a=9; longer runs of one character end after three."""
-    shape = LETTERS.sub(lambda m: "A" if m[0].isupper() else "a" if m[0].islower() else "Aa", word[:64])
+    shape = LETTERS.sub(lambda m: "A" if m[0].isupper() else "a" if m[0].islower() else "Aa", word)
     return re.sub(r"(.)\1{3,}", r"\1\1\1", re.sub(r"\d+", "9", shape))
 
 

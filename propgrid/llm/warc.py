@@ -107,20 +107,30 @@ def parse_record(data: bytes) -> tuple:
     length = int(fields["content-length"])
     if not version.startswith("WARC/") or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"record {fields.get('warc-record-id')} does not end where its length says")
-    payload = rest[:length].partition(b"\r\n\r\n")[2]
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    revisit = fields["warc-type"] == "revisit"
-    size = int(fields.get("x-payload-length", 0)) if revisit else len(payload)
-    names = [(fields.get(k) or "").removeprefix("<urn:page:").removesuffix(">") or None
-             for k in ("warc-record-id", "warc-refers-to")]
-    return (names[0], fields["warc-type"], fields.get("warc-target-uri") or None, names[1], size, digest,
-            revisit or payload_digest(payload) == digest, None if revisit else payload)
+    kind, block = fields["warc-type"], rest[:length]
+    http = fields.get("content-type", "").lower().startswith("application/http")
+    payload = block.partition(b"\r\n\r\n")[2] if http else block
+    algorithm, _, given = fields.get("warc-payload-digest", "").rpartition(":")
+    known = given and algorithm.lower() in ("", "sha1")
+    size, digest, intact = len(payload), given or payload_digest(payload), payload_digest(payload) == given if known else None
+    if kind == "revisit":
+        size, digest, intact, payload = fields.get("x-payload-length"), given or None, True, None
+    return (_page(fields.get("warc-record-id")), kind, fields.get("warc-target-uri") or None,
+            _page(fields.get("warc-refers-to")), size and int(size), digest, intact, payload)
+
+
+def _page(name: str | None) -> str | None:
+    """The page_id in a record's name; other names stay as they are."""
+    page = (name or "").removeprefix("<urn:page:")
+    return (page if page == name else page.removesuffix(">")) or None
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """Read every record of the archives in a folder; ``intact`` tells whether the payload matches its digest.
 
-    An archive that is cut off or misframed raises an error. Revisits have no payload of their own.
+    An archive that is cut off or misframed raises an error. Revisits have no payload of their own. Records of all types
+    are read: for requests and responses over HTTP the payload follows the head, for others it is the whole block. Without
+    a SHA-1 digest of the payload, ``intact`` is null.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("archive", pa.string()), ("record_id", pa.string()), ("record_type", pa.string()),

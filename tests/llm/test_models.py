@@ -166,3 +166,10 @@ def test_sequences_hold_all_ids(docs_of, tokenizer_path):
     packed = pack_documents(docs_of((1, "one two"), (2, "three")), tokenizer_path, limit=16)
     assert [len(r.ids) // 4 for r in packed_sequences(packed).collect()] == [packed.agg({"length": "sum"}).first()[0]]
     assert pack_documents(docs_of(), tokenizer_path).count() == 0
+
+
+def test_very_long_runs_of_white_space_are_encoded(tokenizer_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    for text in (" " * 1_100_000 + "x", "a b\n" + "\n" * 1_000_000 + "c d"):
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert WordEncoder(tokenizer_path).encode([text]) == [ids]

@@ -2,13 +2,14 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from propgrid.llm.decontaminate import benchmark_passages, best_match, drop_contaminated, letter_masks, pieces, untold_items
 from propgrid.llm.html_text import page_texts, visible_text
 from propgrid.llm.personal_data import base_spans, email_spans, fit_spans, mask_spans, personal_spans
-from propgrid.llm.warc import read_archives, read_members, record, write_archives
+from propgrid.llm.warc import parse_record, read_archives, read_members, record, write_archives
 
 
 def _distance(item, text):
@@ -136,3 +137,32 @@ def test_archives_round_trip(spark, tmp_path):
 def test_members_with_padding():
     two = [record(i, "u", b"x" * i, None, "2024-01-01T00:00:00Z") for i in (1, 2)]
     assert len(list(read_members(memoryview(two[0] + b"\0\0" + two[1] + b"\0")))) == 2
+
+
+def test_deeply_nested_pages_take_little_time():
+    started = time.process_time()
+    assert visible_text("<p>a" + "<div>" * 50_000 + "x").split() == ["a", "x"]
+    assert visible_text("<object><div>" * 20_000 + "x") == ""
+    assert time.process_time() - started < 20
+
+
+def test_long_runs_of_digits_are_no_addresses():
+    digits = "1" * 5000
+    assert base_spans(f"{digits}.1.1.1 and 1.2.3.4") == [(5011, 1, 5018)]
+    assert base_spans("0" * 5000 + "9.1.1.1") == [(0, 1, 5007)]
+
+
+def test_records_of_other_writers():
+    # Made-up records as other programs write them: without a payload digest, and of other types.
+    def framed(block, **fields):
+        head = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items())
+        return f"WARC/1.0\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    name = "<urn:uuid:1>"
+    info = parse_record(framed(b"software: x\r\n\r\nmore", WARC_Type="warcinfo", WARC_Record_ID=name))
+    assert info[:4] == (name, "warcinfo", None, None) and info[-2:] == (None, b"software: x\r\n\r\nmore")
+    http = framed(b"GET / HTTP/1.1\r\nHost: a\r\n\r\nbody", WARC_Type="request", WARC_Record_ID=name,
+                  Content_Type="application/http; msgtype=request", WARC_Payload_Digest="md5:abc")
+    assert parse_record(http)[-4:] == (4, "abc", None, b"body")
+    seen = parse_record(framed(b"", WARC_Type="revisit", WARC_Record_ID=name, WARC_Refers_To="<urn:uuid:0>"))
+    assert seen[3:] == ("<urn:uuid:0>", None, None, True, None)
