@@ -133,7 +133,7 @@ def null_counts(features: DataFrame) -> DataFrame:
                      for c in CATEGORICAL_FEATURES + NUMERIC_FEATURES])
     return wide.select(F.col("_n").cast("long").alias("n_rows"), F.inline(rows)).select(
         "variable", "n_rows", F.col("n_null").cast("long").alias("n_null"),
-        (F.col("n_null") / F.col("n_rows") * 100).alias("null_pct"))
+        (F.try_divide("n_null", "n_rows") * 100).alias("null_pct"))
 
 
 def training_filters(features: DataFrame, null_budget: int = 4) -> DataFrame:

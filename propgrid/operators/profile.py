@@ -49,7 +49,7 @@ def profile_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
         F.col("total_rows").cast("long").alias("total_rows"),
         F.col("notnull_rows").cast("long").alias("notnull_rows"),
         (F.col("total_rows") - F.col("notnull_rows")).cast("long").alias("null_rows"),
-        ((F.col("total_rows") - F.col("notnull_rows")) / F.col("total_rows") * 100).alias("null_pct"),
+        (F.try_divide(F.col("total_rows") - F.col("notnull_rows"), F.col("total_rows")) * 100).alias("null_pct"),
     )
 
 

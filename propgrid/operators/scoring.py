@@ -69,7 +69,7 @@ def class_summary(completed: DataFrame, spark, label: str = "condition_cat",
     codes = spark.range(len(levels)).select(F.col("id").cast("int").alias("condition_code"))
     out = codes.join(g, "condition_code", "left").na.fill(0, ["n", "observed"])
     total = F.sum("n").over(Window.partitionBy(F.lit(1)))
-    return out.select("condition_code", "n", "observed", (F.col("n") / total * 100).alias("pct"))
+    return out.select("condition_code", "n", "observed", (F.try_divide("n", total) * 100).alias("pct"))
 
 
 def class_distribution(df: DataFrame, group: str, code: str = "condition_code") -> DataFrame:

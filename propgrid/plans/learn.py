@@ -55,7 +55,7 @@ def cross_validate_all(train: DataFrame, settings: list[BoostParams], k: int = N
 
 def cross_validate(train: DataFrame, params: BoostParams, k: int = N_FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
     """avg_train, avg_valid (mean balanced accuracy over folds) and overfitting_gap."""
-    fitted, held = cross_validate_all(train, [params], k, seed)[0]
+    fitted, held = cross_validate_all(train, [params.brisk()], k, seed)[0]
     return train.sparkSession.createDataFrame([(fitted, held, fitted - held)],
                                               "avg_train double, avg_valid double, overfitting_gap double")
 

@@ -62,7 +62,7 @@ def attrition_counts(flags: DataFrame) -> DataFrame:
     test = F.ceil(m * F.lit(TEST_FRACTION)).cast("long")
     return c.select(F.col("labelled_rows").cast("long"), F.col("complete_rows").cast("long"),
                     kept.cast("long").alias("kept_rows"),
-                    F.round(kept / F.col("labelled_rows") * 100, 2).alias("kept_pct"),
+                    F.round(F.try_divide(kept, F.col("labelled_rows")) * 100, 2).alias("kept_pct"),
                     F.lit(NULL_BUDGET).alias("null_budget"), (m - test).alias("train_rows"), test.alias("test_rows"))
 
 

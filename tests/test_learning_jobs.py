@@ -24,7 +24,7 @@ def rated(spark):
     return spark.createDataFrame(rows, ", ".join(columns)).persist()
 
 
-FAST = BoostParams(iterations=12, learning_rate=0.5)
+FAST = BoostParams(iterations=150, learning_rate=0.06)
 
 
 def test_a_stopped_search_goes_on(spark, rated, tmp_path, monkeypatch):
@@ -58,7 +58,7 @@ def test_accuracies_of_many_models_equal_single_ones(rated):
 
 
 def test_loss_curve_keeps_one_round_for_each_fold(rated):
-    rows = learn.loss_curve(rated, FAST).collect()
+    rows = learn.loss_curve(rated, BoostParams(iterations=12, learning_rate=0.5)).collect()
     assert [(r.fold, r.round) for r in rows] == [(f, i) for f in range(3) for i in range(1, 13)]
     for fold in range(3):
         own = [r for r in rows if r.fold == fold]
