@@ -9,13 +9,14 @@ makes every group one word longer, counts the new groups over all blocks, and ke
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propgrid.llm.tables import stored, text_slices
@@ -65,18 +66,20 @@ def _occurrences(salt: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, waiting = count(TaskContext.get().partitionId() << 32), {}
-        for batch, texts in text_slices(batches):
-            words, row, places = split_words(texts)
-            langs = pc.fill_null(batch.column(batch.schema.get_field_index("lang")), "und").dictionary_encode()
-            of_word = langs.indices.to_numpy(zero_copy_only=False)[row]
-            for code in np.unique(of_word):
-                lang, own = langs.dictionary[int(code)].as_py(), np.flatnonzero(of_word == code)
-                # The first word of a slice never follows on another text, so it leaves a place out.
-                steps = np.minimum(np.diff(places[own], prepend=-2), 2)
-                parts = waiting.setdefault(lang, [])
-                parts.append((words.take(pa.array(own)), steps))
-                if sum(len(steps) for _, steps in parts) >= BLOCK_WORDS:
-                    yield block(next(numbers), lang, waiting.pop(lang))
+        for batch in batches:
+            for part, texts in text_slices([batch]):
+                words, row, places = split_words(texts)
+                langs = pc.fill_null(part.column(part.schema.get_field_index("lang")), "und").dictionary_encode()
+                of_word = langs.indices.to_numpy(zero_copy_only=False)[row]
+                for code in np.unique(of_word):
+                    lang, own = langs.dictionary[int(code)].as_py(), np.flatnonzero(of_word == code)
+                    # The first word of a slice never follows on another text, so it leaves a place out.
+                    steps = np.minimum(np.diff(places[own], prepend=-2), 2)
+                    parts = waiting.setdefault(lang, [])
+                    parts.append((words.take(pa.array(own)), steps))
+                    if sum(len(steps) for _, steps in parts) >= BLOCK_WORDS:
+                        yield block(next(numbers), lang, waiting.pop(lang))
+            batch = part = texts = None  # free the texts before the next batch arrives
             pa.default_memory_pool().release_unused()
         for lang, parts in waiting.items():
             yield block(next(numbers), lang, parts)
@@ -104,6 +107,8 @@ def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, np.nd
             groups = batch.column(3)[i].values.to_numpy()
             first, second = merge_join(places + 1, places)
             yield number, lang, places[first], groups[first], groups[second]
+        batch = groups = None  # free the blocks before the next ones arrive
+        pa.default_memory_pool().release_unused()
 
 
 def _pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,6 +181,18 @@ def occurrences_of(relation: DataFrame, groups: DataFrame) -> DataFrame:
                   .groupBy("block").applyInArrow(_to_block, RELATION), "relation")
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """Hand rows to Python in small batches meanwhile: a row holds a whole block, and tasks share an executor's memory."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
     """All phrases of 2 to ``longest`` words that occur ``least`` times in a language, and the vocabulary."""
     relation, vocabulary = word_relation(docs)
@@ -208,7 +225,8 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered_per
     Null languages count as ``und``. Null and empty texts add nothing, repeated rows count each time, and a text of any
     length is read whole by one task. Other columns are ignored; without frequent phrases the result is empty.
     """
-    phrases, vocabulary = frequent_phrases(docs, least, longest)
+    with small_batches(docs.sparkSession):
+        phrases, vocabulary = frequent_phrases(docs, least, longest)
     covers = (phrases.select(F.explode("inside").alias("id"), "f").groupBy("id").agg(F.max("f").alias("around")))
     open_ends = phrases.join(covers, "id", "left").where(
         F.col("around").isNull() | (F.col("around").cast("decimal(20,0)") * 100 < F.col("f") * F.lit(covered_percent).cast("decimal(5,0)")))
