@@ -143,7 +143,7 @@ def word_relation(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     for salt in count():
         blocks = stored(docs.select("text", "lang").mapInArrow(
-            _occurrences(salt), RELATION + ", words array<string>, ids array<long>, times array<long>"), "words")
+            _occurrences(salt), RELATION + ", words array<string>, ids array<long>, times array<long>"), "words", large_rows=True)
         one = blocks.select("lang", F.inline(F.arrays_zip("words", "ids", "times")))
         words = stored(one.groupBy(F.col("ids").alias("id"), "lang", F.col("words").alias("word"))
                        .agg(F.sum("times").alias("f")), "vocabulary")
@@ -178,7 +178,7 @@ def occurrences_of(relation: DataFrame, groups: DataFrame) -> DataFrame:
         keys = F.broadcast(keys)
     rows = relation.mapInArrow(_pairs, "block long, lang string, place long, first long, second long")
     return stored(rows.join(keys, ["first", "second"]).select("block", "lang", "place", "id")
-                  .groupBy("block").applyInArrow(_to_block, RELATION), "relation")
+                  .groupBy("block").applyInArrow(_to_block, RELATION), "relation", large_rows=True)
 
 
 @contextmanager

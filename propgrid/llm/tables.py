@@ -15,11 +15,20 @@ from propgrid.session import scratch_path
 SLICE_BYTES = 2 << 20
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write a frame to the shared scratch folder and read it back: cuts lineage and survives lost executors."""
+# Size of a row group where single rows are large. Reader and writer hold one row group at a time.
+LARGE_ROW_GROUP = 8 << 20
+
+
+def stored(frame: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+    """Write a frame to the shared scratch folder and read it back: cuts lineage and survives lost executors.
+
+    Parquet looks at the size of a row group after 100 rows only. With ``large_rows``, for rows of a megabyte or more, it
+    looks after each row and closes small row groups.
+    """
     spark = frame.sparkSession
     path = scratch_path(spark, name)
-    frame.write.parquet(path)
+    options = {"parquet.block.size": LARGE_ROW_GROUP, "parquet.page.size.row.check.min": 1} if large_rows else {}
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
