@@ -88,3 +88,50 @@ def approx_distinct_by(df: DataFrame, group: str, key: str, rsd: float = 0.01,
     """Per group: exact row count and a HyperLogLog++ estimate of distinct keys."""
     return df.groupBy(group).agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
                                  F.approx_count_distinct(key, rsd).cast("long").alias(count_name))
+
+
+STATE = "month date, variable string, n_rows long, n_null long, distinct binary, ranks binary"
+DISTINCT_BITS = 14  # a standard error of 0.8 %, 16 kB for each column
+RANK_SIZE = 800  # a rank error of about 0.4 %
+
+
+def utc_month(time: str):
+    """First day of a timestamp's calendar month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int")), "month")
+
+
+def delivery_sketches(rows: DataFrame, numeric: list[str], text: list[str], time: str = "load_ts") -> DataFrame:
+    """Counts and mergeable sketches of each column for each month's delivery, from one aggregate over the rows."""
+    values = {c: _value(rows, c) for c in numeric} | {c: F.col(c).cast("string") for c in text}
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, (c, v) in enumerate(values.items()):
+        ranks = F.kll_sketch_agg_double(v, F.lit(RANK_SIZE)) if c in numeric else F.lit(None).cast("binary")
+        hashed = F.when(v.isNotNull(), F.xxhash64(v))
+        aggs += [F.count(v).alias(f"_n{i}"), F.hll_sketch_agg(hashed, F.lit(DISTINCT_BITS)).alias(f"_d{i}"), ranks.alias(f"_r{i}")]
+    wide = rows.groupBy(utc_month(time).alias("month")).agg(*aggs)
+    return wide.select("month", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("variable"), F.col("_rows").alias("n_rows"), (F.col("_rows") - F.col(f"_n{i}")).alias("n_null"),
+                 F.col(f"_d{i}").alias("distinct"), F.when(F.col(f"_n{i}") > 0, F.col(f"_r{i}")).alias("ranks"))
+        for i, c in enumerate(values)])))
+
+
+def add_deliveries(known: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The profile's state after each new delivery: all rows up to the end of its month.
+
+    ``known`` has the states stored so far; only its last month is used, and earlier deliveries aren't read again.
+    """
+    last = known.agg(F.max("month")).first()[0]
+    rows = sketches if last is None else known.where(F.col("month") == F.lit(last)).unionByName(sketches)
+    so_far = Window.partitionBy("variable").orderBy("month")
+    states = rows.select("month", "variable", F.sum("n_rows").over(so_far).alias("n_rows"), F.sum("n_null").over(so_far).alias("n_null"),
+                         F.hll_union_agg("distinct").over(so_far).alias("distinct"),
+                         F.kll_merge_agg_double("ranks").over(so_far).alias("ranks"))
+    return states if last is None else states.where(F.col("month") > F.lit(last))
+
+
+def read_states(states: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """month, variable, n_rows, n_null, estimated n_distinct and quantiles (NULL for text and for columns without values)."""
+    ranked = F.col("ranks").isNotNull() & (F.kll_sketch_get_n_double("ranks") > 0)
+    return states.select("month", "variable", "n_rows", "n_null", F.hll_sketch_estimate("distinct").alias("n_distinct"),
+                         *[F.when(ranked, F.kll_sketch_get_quantile_double("ranks", F.lit(p))).alias(f"q{round(p * 100)}")
+                           for p in probs])

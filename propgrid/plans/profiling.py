@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from propgrid.operators.profile import approx_quantiles, profile_categorical, profile_numeric
+from propgrid.operators.profile import (STATE, add_deliveries, approx_quantiles, delivery_sketches, profile_categorical,
+                                        profile_numeric, read_states, utc_month)
 from propgrid.presets import PROFILE_CATEGORICAL, PROFILE_NUMERIC
-from propgrid.session import scratch_path
-from propgrid.sources.sinks import write_csv
+from propgrid.session import path_exists, scratch_path
+from propgrid.sources.sinks import write_csv, write_table
 from propgrid.sources.tables import read_properties
 
 
@@ -36,3 +38,23 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(read_properties(spark, data_dir), PROFILE_NUMERIC)
 
 
+
+
+def update_profile_history(rows: DataFrame, history: str) -> DataFrame:
+    """Add the deliveries in ``rows`` to the profile stored in the ``history`` folder, and return the whole history.
+
+    A delivery is a calendar month (UTC) of load times. Months up to the last one stored are skipped, so that a repeated
+    run adds nothing twice.
+    """
+    spark = rows.sparkSession
+    known = spark.read.schema(STATE).parquet(history) if path_exists(spark, history) else spark.createDataFrame([], STATE)
+    last = known.agg(F.max("month")).first()[0]
+    new = rows if last is None else rows.where(utc_month("load_ts") > F.lit(last))
+    states = add_deliveries(known, delivery_sketches(new, PROFILE_NUMERIC, PROFILE_CATEGORICAL))
+    write_table(states.coalesce(1), history, mode="append")
+    return read_states(spark.read.schema(STATE).parquet(history))
+
+
+def delivery_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the raw columns' profile develops with every monthly delivery."""
+    return update_profile_history(read_properties(spark, data_dir), scratch_path(spark, "profile-history"))
