@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgrid.functions.cleaning import positive_or_null, recode, ruca_clean, urbanicity, within_bounds
 from propgrid.functions.labels import encode_label
-from propgrid.operators.spatial import PolygonIndex, first_match
+from propgrid.operators.spatial import PolygonIndex
 from propgrid.presets import (BLOCK_GROUP_MEASURES, CATEGORICAL_FEATURES, CATEGORY_RENAMES,
                               NUMERIC_BOUNDS, NUMERIC_FEATURES)
 
@@ -40,35 +40,39 @@ def clean_block_groups(bg: DataFrame, measures: list[str] = BLOCK_GROUP_MEASURES
 
 
 class Layers:
-    """The census polygon layers indexed once for the enrichment joins."""
+    """The census polygon layers in one index, so that points are placed in all of them by one join.
+
+    Each polygon has its ``layer``, its ``id`` there and that layer's attributes; attributes of other layers are NULL.
+    """
 
     def __init__(self, tracts: DataFrame, block_groups: DataFrame, acs_tracts: DataFrame,
                  ruca: DataFrame, tile: float | None = None):
+        def tagged(layer: DataFrame, name: str, key: str, attrs: list[str]) -> DataFrame:
+            return layer.select(F.lit(name).alias("layer"), F.col(key).alias("id"), *attrs, "geometry")
+
         # Copies of a tract row are dropped before indexing.
-        self.tracts = PolygonIndex(tracts.select("geoid10", "statefp10", "geometry").dropDuplicates(["geoid10"]),
-                                   ["geoid10", "statefp10"], tile=tile)
-        bg_attrs = ["geoid"] + BLOCK_GROUP_MEASURES
-        self.block_groups = PolygonIndex(block_groups.select(*bg_attrs, "geometry"), bg_attrs, tile=tile)
-        self.acs = PolygonIndex(acs_tracts.select(F.col("geoid").alias("acs_geoid"), "poverty_pct", "geometry"),
-                                ["acs_geoid", "poverty_pct"], tile=tile)
+        polygons = (tagged(tracts.dropDuplicates(["geoid10"]), "tract", "geoid10", [])
+                    .unionByName(tagged(block_groups, "block_group", "geoid", BLOCK_GROUP_MEASURES), allowMissingColumns=True)
+                    .unionByName(tagged(acs_tracts, "acs_tract", "geoid", ["poverty_pct"]), allowMissingColumns=True))
+        self.index = PolygonIndex(polygons, ["layer", "id", *BLOCK_GROUP_MEASURES, "poverty_pct"], tile=tile)
         self.ruca = ruca.select(F.col("geoid").alias("geoid10"), F.col("ruca2010").cast("int").alias("ruca2010"))
 
 
 def enrich(points: DataFrame, layers: Layers, key: str = "propid") -> DataFrame:
     """Per key: tract id, raw RUCA code, block-group id and raw measures, tract poverty share.
 
-    Matching includes the boundary; when several polygons of a layer match, the
-    lowest id wins.  Each layer's pick is an aggregate by key, so the three
-    results share one hash partitioning and join without further exchanges.
+    Matching includes the boundary; when several polygons of a layer match, the lowest id wins. One join finds the
+    polygons of all layers, and one aggregate by key picks from them.
     """
-    pts = points.select(key, "lon", "lat")
-    tract = first_match(layers.tracts.join(pts), key, "geoid10", ["geoid10"])
-    bg = first_match(layers.block_groups.join(pts), key, "geoid", ["geoid"] + BLOCK_GROUP_MEASURES)
-    acs = first_match(layers.acs.join(pts), key, "acs_geoid", ["acs_geoid", "poverty_pct"])
-    out = (tract.join(layers.ruca, "geoid10", "left")
-           .join(bg, key, "left").join(acs, key, "left"))
-    return out.select(key, "geoid10", "ruca2010", F.col("geoid").alias("geoid12"), *BLOCK_GROUP_MEASURES,
-                      "poverty_pct")
+    def lowest(layer: str, *attrs: str) -> Column:
+        return F.min(F.when(F.col("layer") == layer, F.struct("id", *attrs))).alias(layer)
+
+    picked = layers.index.join(points.select(key, "lon", "lat")).groupBy(key).agg(
+        lowest("tract"), lowest("block_group", *BLOCK_GROUP_MEASURES), lowest("acs_tract", "poverty_pct"))
+    found = picked.select(key, F.col("tract.id").alias("geoid10"), F.col("block_group.id").alias("geoid12"),
+                          *[F.col(f"block_group.{c}").alias(c) for c in BLOCK_GROUP_MEASURES], "acs_tract.poverty_pct")
+    return found.join(layers.ruca, "geoid10", "left").select(
+        key, "geoid10", "ruca2010", "geoid12", *BLOCK_GROUP_MEASURES, "poverty_pct")
 
 
 def model_features(current: DataFrame, enriched: DataFrame, key: str = "propid",
