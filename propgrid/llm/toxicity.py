@@ -132,13 +132,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit_toxicity(sample: DataFrame, voters: int = 48, max_terms: int = 4000) -> ToxicityModel:
+def fit_toxicity(sample: DataFrame, voters: int = 48) -> ToxicityModel:
     """Fit on a bounded labelled sample (doc_id, text, label).
 
     A term enters the lexicon when it is clearly more common in toxic documents: its smoothed log odds exceed 1 and
-    three standard errors. Clean documents may hold it too, so wrong labels and quotes do not remove it. Only counts of
-    terms and the lexicon hits of the sample reach the driver. A sample without toxic documents gives a model that
-    scores everything low.
+    three standard errors; every such term is kept. Clean documents may hold it too, so wrong labels and quotes do not
+    remove it. Only counts of terms and the lexicon hits of the sample reach the driver. A sample without toxic documents
+    gives a model that scores everything low.
     """
     sample = stored(sample.dropDuplicates(["text"]), "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -148,7 +148,7 @@ def fit_toxicity(sample: DataFrame, voters: int = 48, max_terms: int = 4000) ->
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     mined = (counts.where((odds > 1) & (odds > 3 * error))
-             .orderBy(F.desc(odds), "term").limit(max_terms).select("term").collect())
+             .orderBy(F.desc(odds), "term").select("term").collect())
     terms = {r["term"]: i for i, r in enumerate(mined)}
     if not terms:
         return ToxicityModel({}, np.zeros(1), -5.0)

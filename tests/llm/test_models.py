@@ -23,6 +23,14 @@ def _sentence(rng, extra=()):
     return " ".join(chosen)
 
 
+def test_every_telling_term_enters_the_lexicon(spark):
+    # Made-up words: each of 4,500 stands in ten toxic documents and in no clean one.
+    rows = [(i, " ".join(f"bad{n}" for n in range(i % 9 * 500, i % 9 * 500 + 500)), 1) for i in range(90)]
+    rows = [(i, f"{text} copy{i}", label) for i, text, label in rows] + [(100 + i, f"fine text {i}", 0) for i in range(600)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert {f"bad{n}" for n in range(4500)} <= set(model.terms)
+
+
 def test_toxicity_learns_words_and_beginnings(spark, docs_of):
     rng = random.Random(1)
     insults = ["grunk!", "Vlorpish", "vlorpen", "vlorpad", "snarf"]  # invented insults
