@@ -99,3 +99,11 @@ def test_points_in_degrees_match_a_layer_in_web_mercator(spark):
     rows = [(1, 0.5, 39.999), (2, 0.5, 40.001), (3, 1.001, 20.0), (4, 0.999, 0.001), (5, None, 1.0), (6, 0.5, 90.0)]
     located = spark.createDataFrame(rows, "pid long, lon double, lat double")
     assert pairs(PolygonIndex(zones, ["zid"], crs="EPSG:3857").join(located, how="inner")) == [(1, "M"), (4, "M")]
+
+
+def test_gathered_matches_equal_joined_ones(spark):
+    squares = [(f"s{i}{j}", wkb_polygon(square(i, j, i + 1, j + 1))) for i in range(3) for j in range(3)]
+    index = PolygonIndex(spark.createDataFrame(squares, "zid string, geometry binary"), ["zid"])
+    found = {r.pid: sorted(p.zid for p in r.places or []) for r in index.gather(points(spark), "places").collect()}
+    assert found == {1: ["s00", "s10"], 2: [], 3: [], 4: [], 5: [], 6: [], 7: [], 8: ["s00"]}
+    assert pairs(index.join(points(spark), how="inner")) == [(pid, zid) for pid, ids in sorted(found.items()) for zid in ids]
