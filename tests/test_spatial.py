@@ -1,11 +1,12 @@
 import struct
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from propgrid.operators.spatial import PolygonIndex, first_match
+from propgrid.operators.spatial import PolygonIndex, first_match, matching_pairs
 from propgrid.sources.tables import read_table
-from propgrid.sources.wkb import _parse
+from propgrid.sources.wkb import _parse, edges_of
 
 
 def wkb_polygon(*rings):
@@ -107,3 +108,22 @@ def test_gathered_matches_equal_joined_ones(spark):
     found = {r.pid: sorted(p.zid for p in r.places or []) for r in index.gather(points(spark), "places").collect()}
     assert found == {1: ["s00", "s10"], 2: [], 3: [], 4: [], 5: [], 6: [], 7: [], 8: ["s00"]}
     assert pairs(index.join(points(spark), how="inner")) == [(pid, zid) for pid, ids in sorted(found.items()) for zid in ids]
+
+
+def test_edges_of_whole_batches_of_polygons():
+    two = struct.pack("<BII", 1, 6, 2) + wkb_polygon(square(0, 0, 1, 1)) + wkb_polygon(square(5, 5, 7, 6)[:-1])
+    line = struct.pack("<BII", 1, 2, 0)
+    found = edges_of(pa.array([None, two, line, wkb_polygon(square(3, 0, 6, 3), square(4, 1, 5, 2))], pa.binary())).to_pylist()
+    assert [len(f["edges"]) for f in found] == [0, 8, 0, 8]
+    assert [tuple(f[c] for c in ("minx", "miny", "maxx", "maxy")) for f in found] == [
+        (None,) * 4, (0.0, 0.0, 7.0, 6.0), (None,) * 4, (3.0, 0.0, 6.0, 3.0)]
+    assert found[1]["edges"][-1] == {"x1": 5.0, "y1": 6.0, "x2": 5.0, "y2": 5.0}
+
+
+def test_a_tile_is_compared_in_pieces(monkeypatch):
+    monkeypatch.setattr("propgrid.operators.spatial.PAIRS_AT_ONCE", 5)
+    shapes = edges_of(pa.array([wkb_polygon(square(i, 0, i + 1, 1)) for i in range(3)])).flatten()
+    polygons = pa.table([*shapes, pa.array([False, True, False])], ["_band", "_minx", "_miny", "_maxx", "_maxy", "_inner"])
+    points = pa.table({"_px": [0.5, 1.0, None, 2.5, 9.0, 2.0], "_py": [0.5, 0.5, 0.5, 1.0, 0.5, 0.0]})
+    pairs = {p: list(zip(*(side.tolist() for side in matching_pairs(points, polygons, p)))) for p in ("intersects", "within")}
+    assert pairs == {"intersects": [(0, 0), (1, 0), (1, 1), (3, 2), (5, 1), (5, 2)], "within": [(0, 0), (1, 1), (5, 1)]}
